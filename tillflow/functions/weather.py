@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType
+
 from tillflow.schemas import WEATHER
 
 
@@ -42,7 +44,7 @@ def _as_json_object(text: str | None) -> str | None:
     return text if isinstance(value, dict) else None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def payload_to_json(payloads: pd.Series) -> pd.Series:
     """Vectorized: reply text as JSON object text, or null when it is not a dict."""
     return payloads.map(_as_json_object, na_action="ignore").astype(object).where(payloads.notna(), None)

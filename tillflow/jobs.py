@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.plans import enrich, reports, sales, users, weather
+from tillflow.plans import analytics, enrich, model, reports, sales, users, weather
 from tillflow.sources import read_sales_feed, read_stored_table, read_user_docs, read_weather_obs
 
 
@@ -136,3 +136,154 @@ def parse_weather_payload(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Kept sales with profile fields and weather."""
     return enrich.enrich_sales(_kept(spark, folder), _profiles(spark, folder))
+
+
+# Normalized tables.
+
+
+def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.weather_by_coordinate(read_weather_obs(spark, folder))
+
+
+def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13-column customer table of buying customers."""
+    return model.dim_customers(_kept(spark, folder), _users(spark, folder))
+
+
+def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product prices of their first kept sale."""
+    return model.dim_products(_kept(spark, folder))
+
+
+def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders table."""
+    return model.fact_orders(_kept(spark, folder))
+
+
+def dim_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyer companies in first-seen order."""
+    return model.dim_companies(_kept(spark, folder), _users(spark, folder))
+
+
+def weather_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One weather record per kept sale that has weather."""
+    return model.weather_records(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+
+
+def weather_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather snapshot per buyer coordinate."""
+    return weather.weather_snapshot_build(_kept(spark, folder), _users(spark, folder), read_weather_obs(spark, folder))
+
+
+def company_id_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest stored company id per company name."""
+    return model.company_id_by_name(read_stored_table(spark, folder, "wh_companies"))
+
+
+def resolve_company_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored company id of each buying customer."""
+    customers = model.dim_customers(_kept(spark, folder), _users(spark, folder))
+    return model.resolve_company_id(customers, read_stored_table(spark, folder, "wh_companies"))
+
+
+def customers_without_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers whose company is not stored."""
+    customers = model.dim_customers(_kept(spark, folder), _users(spark, folder))
+    return model.customers_without_company(customers, read_stored_table(spark, folder, "wh_companies"))
+
+
+def catalogue_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """First sale price against the stored product price."""
+    return model.catalogue_price_drift(
+        model.dim_products(_kept(spark, folder)), read_stored_table(spark, folder, "wh_products")
+    )
+
+
+# Analytics.
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer purchase summary."""
+    return analytics.customer_order_summary(_kept(spark, folder))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers per month."""
+    return analytics.monthly_active_customers(_kept(spark, folder))
+
+
+def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per month of first purchase."""
+    return analytics.monthly_new_customers(_kept(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers by cohort month and months since."""
+    return analytics.cohort_retention(_kept(spark, folder))
+
+
+def rolling_3_month_revenue_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-month rolling revenue per customer and month."""
+    return analytics.rolling_3_month_revenue_per_customer(_kept(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price range and first and last price per product."""
+    return analytics.product_price_history(_kept(spark, folder))
+
+
+def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers ranked by revenue with cumulative share."""
+    return analytics.customer_revenue_pareto(_kept(spark, folder))
+
+
+def unknown_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of customers without a user document."""
+    return analytics.unknown_customer_sales(_kept(spark, folder), read_user_docs(spark, folder))
+
+
+def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, sales and revenue per city."""
+    return analytics.sales_by_city(_kept(spark, folder), _users(spark, folder))
+
+
+def sales_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, sales and revenue per company name."""
+    return analytics.sales_by_company(_kept(spark, folder), _users(spark, folder))
+
+
+def avg_sales_per_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sale amount per weather condition."""
+    return analytics.avg_sales_per_weather(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+
+
+def temperature_band_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and mean amount per 5-kelvin band."""
+    return analytics.temperature_band_sales(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+
+
+def monthly_sales_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and revenue per month and weather condition."""
+    return analytics.monthly_sales_by_weather(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+
+
+def sales_temperature_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of sale amount on temperature."""
+    return analytics.sales_temperature_regression(
+        _kept(spark, folder), _users(spark, folder), _snapshot(spark, folder)
+    )
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    return analytics.approx_distinct_customers_per_month(_kept(spark, folder))
+
+
+def approx_amount_quantiles_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of amounts per month."""
+    return analytics.approx_amount_quantiles_per_month(_kept(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least 1% of all units."""
+    return analytics.approx_heavy_hitter_products(_kept(spark, folder))

@@ -6,7 +6,8 @@ it and it runs in whole-stage generated code on the executors.
 
 from tillflow.operators.dedup import keep_first, keep_last
 from tillflow.operators.ids import dense_ids
+from tillflow.operators.ranking import global_rank_and_running_sum
 from tillflow.operators.series import fill_months, running_total
 from tillflow.operators.topk import top_k
 
-__all__ = ["dense_ids", "fill_months", "keep_first", "keep_last", "running_total", "top_k"]
+__all__ = ["dense_ids", "global_rank_and_running_sum", "fill_months", "keep_first", "keep_last", "running_total", "top_k"]

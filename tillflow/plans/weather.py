@@ -118,3 +118,49 @@ def lookup_weather(coordinates: DataFrame, fetch: Fetch, partitions: int | None
             )
 
     return coords.mapInPandas(call, schemas.WEATHER_OBS)
+
+
+# Reference SQL (DuckDB).  A reply is readable when it is a JSON object, or
+# a Python-literal dict once quotes and the literals None/True/False are
+# rewritten to JSON (adequate for the flat words these replies carry).
+PARSED_OBS_SQL = """parsed_obs AS (
+  SELECT lat, lng, status, fetched_at,
+         CASE WHEN payload IS NULL THEN NULL
+              WHEN json_valid(payload) THEN CASE WHEN json_type(payload::JSON) = 'OBJECT' THEN payload END
+              WHEN json_valid(py) AND json_type(py::JSON) = 'OBJECT' THEN py END AS js
+  FROM (SELECT *, replace(replace(replace(replace(payload, '''', '"'), 'None', 'null'), 'True', 'true'),
+                          'False', 'false') AS py
+        FROM weather_obs)
+), typed_obs AS (
+  SELECT lat, lng, status, fetched_at, js IS NOT NULL AS parsed,
+         js->>'$.weather[0].main' AS main_weather,
+         js->>'$.weather[0].description' AS description,
+         CAST(js->>'$.main.temp' AS DOUBLE) AS temperature,
+         CAST(js->>'$.main.humidity' AS BIGINT) AS humidity,
+         CAST(js->>'$.coord.lat' AS DOUBLE) AS coord_lat,
+         CAST(js->>'$.coord.lon' AS DOUBLE) AS coord_lon,
+         CASE WHEN js IS NOT NULL THEN CAST(coalesce(json_array_length(js, '$.weather'), 0) AS INTEGER) END
+           AS conditions
+  FROM parsed_obs
+), snapshot AS (
+  SELECT lat, lng, main_weather, description, temperature, humidity, coord_lat, coord_lon, fetched_at
+  FROM typed_obs WHERE status = 200 AND parsed
+  QUALIFY row_number() OVER (PARTITION BY lat, lng ORDER BY fetched_at DESC) = 1
+)"""
+
+PARSE_WEATHER_PAYLOAD_SQL = f"""WITH {PARSED_OBS_SQL}
+SELECT lat, lng, fetched_at, status, parsed, main_weather, description, temperature, humidity,
+       coord_lat, coord_lon, conditions
+FROM typed_obs"""
+
+WEATHER_SNAPSHOT_BUILD_SQL = f"""WITH {PARSED_OBS_SQL}, kept AS (
+  SELECT * FROM sales_feed
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at, source_file, line_no) = 1
+), current_users AS (
+  SELECT * FROM user_docs
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, source_file DESC, line_no DESC) = 1
+), coords AS (
+  SELECT DISTINCT address.geo.lat AS lat, address.geo.lng AS lng FROM current_users
+  WHERE id IN (SELECT customer_id FROM kept) AND address.geo.lat IS NOT NULL AND address.geo.lng IS NOT NULL
+)
+SELECT s.* FROM coords JOIN snapshot s USING (lat, lng)"""
