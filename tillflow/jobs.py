@@ -11,9 +11,12 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.plans import analytics, enrich, model, reports, sales, users, weather
-from tillflow.sources import read_sales_feed, read_stored_table, read_user_docs, read_weather_obs
+from tillflow import schemas
+from tillflow.plans import analytics, enrich, export, model, pipeline, reports, sales, users, warehouse, weather
+from tillflow.session import work_area
+from tillflow.sources import read_sales_feed, read_stored_table, read_user_docs, read_weather_obs, table_path
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +41,16 @@ def dedup_orders_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_line_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing line labelled valid or with its first failing rule."""
-    return sales.sales_line_validation(read_sales_feed(spark, folder))
+    """Every landing line labelled valid or with its first failing rule; rejects go to quarantine.
+
+    The labelled lines are written once; the quarantine table is cut from
+    that written table, and the returned rows are read back from it.
+    """
+    run = work_area(spark, "sales_line_validation")
+    sales.sales_line_validation(read_sales_feed(spark, folder)).write.parquet(f"{run}/labelled")
+    labelled = spark.read.parquet(f"{run}/labelled")
+    labelled.where(~F.col("valid")).write.parquet(f"{run}/quarantine")
+    return labelled
 
 
 def sales_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +130,11 @@ def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_directory_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current user document per id."""
-    return users.user_directory_ingest(read_user_docs(spark, folder))
+    """Current user document per id, written as the users table and read back."""
+    path = f"{work_area(spark, 'user_directory_ingest')}/users"
+    table = users.user_directory_ingest(read_user_docs(spark, folder))
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def user_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +185,11 @@ def weather_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_snapshot_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather snapshot per buyer coordinate."""
-    return weather.weather_snapshot_build(_kept(spark, folder), _users(spark, folder), read_weather_obs(spark, folder))
+    """Weather snapshot per buyer coordinate, written as a table and read back."""
+    path = f"{work_area(spark, 'weather_snapshot_build')}/snapshot"
+    table = weather.weather_snapshot_build(_kept(spark, folder), _users(spark, folder), read_weather_obs(spark, folder))
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def company_id_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +304,237 @@ def approx_amount_quantiles_per_month(spark: SparkSession, folder: str) -> DataF
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products with at least 1% of all units."""
     return analytics.approx_heavy_hitter_products(_kept(spark, folder))
+
+
+# Ingest jobs that write tables.
+
+
+def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean typed sales table plus quarantine of unreadable dates; returns the clean table."""
+    run = work_area(spark, "sales_ingest")
+    clean, quarantine = sales.sales_ingest(read_sales_feed(spark, folder))
+    clean.write.parquet(f"{run}/sales")
+    quarantine.write.parquet(f"{run}/quarantine")
+    return spark.read.schema(clean.schema).parquet(f"{run}/sales")
+
+
+def customer_scd_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history with validity intervals, merged into a new stored history version."""
+    run = work_area(spark, "customer_scd_history")
+    stored_path = f"{run}/history/v1"
+    merged = users.customer_history(read_user_docs(spark, folder), stored=None)
+    merged.write.parquet(stored_path)
+    return spark.read.parquet(stored_path).select(*users.HISTORY_COLUMNS)
+
+
+def normalize_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write customers, products, orders, companies and weather records; return their sizes.
+
+    One enrichment of the kept sales (sale plus current user document and
+    weather snapshot) is written once; the five tables are cut from it.
+    """
+    run = work_area(spark, "normalize_tables")
+    kept = _kept(spark, folder)
+    enrich.enrich(kept, _profiles(spark, folder)).write.parquet(f"{run}/enriched")
+    shared = spark.read.parquet(f"{run}/enriched")
+    sale_cols = schemas.SALES_FEED.fieldNames()
+    shared_sales = shared.select(*sale_cols)
+    shared_users = (
+        shared.where(F.col("user_data").isNotNull()).select("user_data.*").dropDuplicates(["id"])
+    )
+    shared_snapshot = (
+        shared.where(F.col("weather").isNotNull()).select("weather.*").dropDuplicates(["lat", "lng"])
+    )
+    tables = {
+        "customers": model.dim_customers(shared_sales, shared_users),
+        "products": model.dim_products(shared_sales),
+        "orders": model.fact_orders(shared_sales),
+        "companies": model.dim_companies(shared_sales, shared_users),
+        "weather_records": model.weather_records(shared_sales, shared_users, shared_snapshot),
+    }
+    counts = []
+    for name, table in tables.items():
+        table.write.parquet(f"{run}/{name}")
+        written = spark.read.parquet(f"{run}/{name}")
+        counts.append(written.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# File exports.
+
+
+def enriched_extract_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched sales written as a headed CSV folder with JSON documents, read back."""
+    path = f"{work_area(spark, 'enriched_extract_csv')}/extract"
+    snapshot = weather.weather_by_coordinate(read_weather_obs(spark, folder), with_payload=True)
+    return export.enriched_extract_csv(spark, _kept(spark, folder), _users(spark, folder), snapshot, path)
+
+
+def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """All six sales reports in one long table."""
+    return export.report_bundle(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+
+
+def report_files_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five report CSV folders and return their row counts."""
+    out = work_area(spark, "report_files_export")
+    tables = export.report_tables(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+    return export.export_report_files(spark, tables, out, mode="overwrite")
+
+
+# Stored warehouse tables.
+
+STORED_NAMES = ["wh_companies", "wh_products", "wh_product_avg_qty", "wh_orders", "wh_customer_totals"]
+
+
+def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_stored_table(spark, folder, name) for name in STORED_NAMES}
+
+
+def table_row_count(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Row count per stored warehouse table; names that are not warehouse tables give no row."""
+    wanted = [n for n in (names or STORED_NAMES) if n in STORED_NAMES]
+    parts = [
+        read_stored_table(spark, folder, n).agg(F.count("*").alias("row_count")).select(
+            F.lit(n).alias("table_name"), "row_count"
+        )
+        for n in wanted
+    ]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, not-null and foreign-key violations in the stored tables."""
+    return warehouse.check_constraints(_stored(spark, folder))
+
+
+def open_warehouse(spark: SparkSession, folder: str, name: str) -> warehouse.Warehouse:
+    """A new warehouse in a fresh run folder, seeded with the stored tables of ``folder``.
+
+    Customers and WeatherRecord start empty.
+    """
+    wh = warehouse.Warehouse(spark, f"{work_area(spark, name)}/warehouse")
+    seed = {table: table_path(folder, stored) for stored, (table, _) in schemas.STORED_TABLES.items()}
+    wh.create(seed)
+    return wh
+
+
+def load_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies after appending unseen buyer companies with dense ids."""
+    wh = open_warehouse(spark, folder, "load_companies")
+    new = warehouse.new_companies(wh.table("Companies"), model.dim_companies(_kept(spark, folder), _users(spark, folder)))
+    wh.publish(appended={"Companies": wh.stage("Companies", new)})
+    return wh.table("Companies")
+
+
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers after a strict insert of buyers with a resolved company; rejects are written aside."""
+    wh = open_warehouse(spark, folder, "load_customers")
+    customers = model.dim_customers(_kept(spark, folder), _users(spark, folder))
+    companies = read_stored_table(spark, folder, "wh_companies")
+    rows = warehouse.customer_rows(customers, model.resolve_company_id(customers, companies))
+    warehouse.check_keys(rows, "customer_id", "Customers", not_null=("name",))
+    model.customers_without_company(customers, companies).write.parquet(f"{wh.root}/_rejected_customers")
+    staged = wh.stage("Customers", rows.select(*schemas.CUSTOMERS.fieldNames()))
+    wh.publish(appended={"Customers": staged})
+    return wh.table("Customers")
+
+
+def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products after inserting unseen products; stored prices are kept."""
+    wh = open_warehouse(spark, folder, "load_products")
+    new = warehouse.unseen(model.dim_products(_kept(spark, folder)), wh.table("Products"), "product_id")
+    warehouse.check_keys(new, "product_id", "Products")
+    wh.publish(appended={"Products": wh.stage("Products", new)})
+    return wh.table("Products")
+
+
+def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders after insert-or-ignore of the kept sales' orders."""
+    wh = open_warehouse(spark, folder, "load_orders")
+    new = warehouse.unseen(model.fact_orders(_kept(spark, folder)), wh.table("Orders"), "order_id")
+    wh.publish(appended={"Orders": wh.stage("Orders", new)})
+    return wh.table("Orders")
+
+
+def load_weather_records(spark: SparkSession, folder: str) -> DataFrame:
+    """WeatherRecord after appending records with dense ids in file order of their sales."""
+    wh = open_warehouse(spark, folder, "load_weather_records")
+    records = model.weather_records(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder), keep_position=True)
+    stored = wh.table("WeatherRecord", warehouse.WEATHER_RECORD_STORED)
+    new = warehouse.new_weather_records(records, warehouse.weather_order_ids(wh), warehouse.max_id(stored, "weather_id"))
+    wh.publish(appended={"WeatherRecord": wh.stage("WeatherRecord", new)})
+    return wh.table("WeatherRecord")
+
+
+def upsert_total_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """TotalSalesPerCustomer after replacing stored totals with new ones."""
+    wh = open_warehouse(spark, folder, "upsert_total_sales")
+    merged = warehouse.upsert(
+        wh.table("TotalSalesPerCustomer"), reports.total_sales_per_customer(_kept(spark, folder)), "customer_id"
+    )
+    wh.publish(replaced={"TotalSalesPerCustomer": wh.stage("TotalSalesPerCustomer", merged)})
+    return wh.table("TotalSalesPerCustomer")
+
+
+def upsert_avg_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """AverageOrderQuantityPerProduct after replacing stored averages with new ones."""
+    wh = open_warehouse(spark, folder, "upsert_avg_quantity")
+    merged = warehouse.upsert(
+        wh.table("AverageOrderQuantityPerProduct"), reports.avg_quantity_per_product(_kept(spark, folder)), "product_id"
+    )
+    wh.publish(replaced={"AverageOrderQuantityPerProduct": wh.stage("AverageOrderQuantityPerProduct", merged)})
+    return wh.table("AverageOrderQuantityPerProduct")
+
+
+def _run(spark: SparkSession, folder: str, wh: warehouse.Warehouse, name: str, stop: bool = False):
+    return pipeline.run_load(
+        spark,
+        read_sales_feed(spark, folder),
+        read_user_docs(spark, folder),
+        read_weather_obs(spark, folder),
+        wh,
+        work_area(spark, name),
+        stop_before_publish=stop,
+    )
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end run into a warehouse seeded with the stored tables; row count per table."""
+    wh = open_warehouse(spark, folder, "warehouse_load")
+    _run(spark, folder, wh, "warehouse_load_run")
+    return wh.row_counts()
+
+
+def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Run, stop a second run just before it publishes, run again: the warehouse must not change.
+
+    Returns the row counts after the last run, which equal those of a
+    single run; raises if any table's contents changed.
+    """
+    wh = open_warehouse(spark, folder, "warehouse_rerun")
+    _run(spark, folder, wh, "warehouse_rerun_first")
+    first_version, first = wh.state()
+    try:
+        _run(spark, folder, wh, "warehouse_rerun_stopped", stop=True)
+    except pipeline.StoppedBeforePublish:
+        pass
+    if wh.state() != (first_version, first):
+        raise RuntimeError("a stopped run changed the published warehouse")
+    # Published folders are never modified, so these reads stay the first run's rows.
+    before = {name: wh.table(name) for name in schemas.WAREHOUSE_TABLES}
+    _run(spark, folder, wh, "warehouse_rerun_second")
+    for name in schemas.WAREHOUSE_TABLES:
+        after = wh.table(name)
+        old = before[name]
+        if after.exceptAll(old).limit(1).count() or old.exceptAll(after).limit(1).count():
+            raise RuntimeError(f"rerun changed table {name}")
+    return wh.row_counts()

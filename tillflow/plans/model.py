@@ -210,3 +210,9 @@ CATALOGUE_PRICE_DRIFT_SQL = f"""WITH {KEPT_SALES_SQL}, first_price AS (
 SELECT f.product_id, w.price AS stored_price, f.price AS first_price,
        CAST(f.price - w.price AS DECIMAL(11,2)) AS difference
 FROM first_price f JOIN wh_products w USING (product_id)"""
+
+NORMALIZE_TABLES_SQL = f"""SELECT 'customers' AS table_name, count(*)::BIGINT AS row_count FROM ({DIM_CUSTOMERS_SQL})
+UNION ALL SELECT 'products', count(*)::BIGINT FROM ({DIM_PRODUCTS_SQL})
+UNION ALL SELECT 'orders', count(*)::BIGINT FROM ({FACT_ORDERS_SQL})
+UNION ALL SELECT 'companies', count(*)::BIGINT FROM ({DIM_COMPANIES_SQL})
+UNION ALL SELECT 'weather_records', count(*)::BIGINT FROM ({WEATHER_RECORDS_SQL})"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions import main_weather, parse_payload
+from tillflow.functions import main_weather, parse_payload, payload_to_json
 from tillflow.operators import keep_last
 
 SNAPSHOT_COLUMNS = [
@@ -31,12 +31,13 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def parse_weather_payload(obs: DataFrame) -> DataFrame:
+def parse_weather_payload(obs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every saved reply with its typed fields; ``parsed`` marks readable replies.
 
     Unreadable replies (null, truncated, an error text, not a dict) have
     ``parsed`` false and null fields.  ``conditions`` is the length of the
-    ``weather`` list, 0 when it is missing.
+    ``weather`` list, 0 when it is missing.  ``keep`` names extra input
+    columns to carry along.
     """
     doc = parse_payload("payload")
     parsed = obs.withColumn("doc", doc)
@@ -56,18 +57,24 @@ def parse_weather_payload(obs: DataFrame) -> DataFrame:
         F.when(F.col("doc").isNotNull(), F.coalesce(F.size("doc.weather"), F.lit(0)))
         .cast("int")
         .alias("conditions"),
+        *(keep or []),
     )
 
 
-def weather_by_coordinate(obs: DataFrame) -> DataFrame:
+def weather_by_coordinate(obs: DataFrame, with_payload: bool = False) -> DataFrame:
     """One snapshot per coordinate text pair that has a usable lookup.
 
     Only replies with status 200 reach the parser, and the per-coordinate
     choice is one shuffle over the lookup table, which grows with the
-    number of places, not with sales.
+    number of places, not with sales.  With ``with_payload`` the chosen
+    reply is kept as JSON object text in ``payload_json``.
     """
-    ok = parse_weather_payload(obs.where(F.col("status") == 200)).where("parsed")
-    return keep_last(ok, ["lat", "lng"], ["fetched_at"]).select(*SNAPSHOT_COLUMNS)
+    ok = obs.where(F.col("status") == 200)
+    if with_payload:
+        ok = ok.withColumn("payload_json", payload_to_json("payload"))
+    parsed = parse_weather_payload(ok, keep=["payload_json"] if with_payload else []).where("parsed")
+    chosen = keep_last(parsed, ["lat", "lng"], ["fetched_at"])
+    return chosen.select(*SNAPSHOT_COLUMNS, *(["payload_json"] if with_payload else []))
 
 
 def buyer_coordinates(kept: DataFrame, users: DataFrame) -> DataFrame:
