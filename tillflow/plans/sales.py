@@ -48,7 +48,12 @@ def sales_ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``quarantine`` keeps the raw text of the others plus a reason.  Null
     customer, product, quantity or price do not reject a line.
     """
-    kept = with_sale_date(kept_sales(feed))
+    return split_by_date(kept_sales(feed))
+
+
+def split_by_date(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split already kept lines into ``(clean, quarantine)`` by whether the date is readable."""
+    kept = with_sale_date(kept)
     clean = kept.where(F.col("sale_date").isNotNull()).select(
         *[F.col("sale_date").alias(c) if c == "order_date" else F.col(c) for c in FEED_COLUMNS]
     )
