@@ -44,12 +44,17 @@ def _as_json_object(text: str | None) -> str | None:
     return text if isinstance(value, dict) else None
 
 
-@F.pandas_udf(StringType())
-def payload_to_json(payloads: pd.Series) -> pd.Series:
+def _payloads_to_json(payloads: pd.Series) -> pd.Series:
     """Vectorized: reply text as JSON object text, or null when it is not a dict."""
     return payloads.map(_as_json_object, na_action="ignore").astype(object).where(payloads.notna(), None)
 
 
+# Marked non-deterministic only so that Catalyst evaluates it once per row:
+# a deterministic UDF would be copied into filters pushed below it and run
+# in Python a second time.
+payload_to_json = F.pandas_udf(_payloads_to_json, StringType()).asNondeterministic()
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Typed weather document of a reply, null when the reply is not a dict."""
     c = F.col(payload) if isinstance(payload, str) else payload

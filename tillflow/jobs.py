@@ -373,16 +373,25 @@ def enriched_extract_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.enriched_extract_csv(spark, _kept(spark, folder), _users(spark, folder), snapshot, path)
 
 
+def _report_input(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Kept sales with the columns the reports read, written once and read back."""
+    columns = ["order_id", "customer_id", "product_id", "quantity", "price", "order_date"]
+    _kept(spark, folder).select(*columns).write.parquet(f"{run}/kept_sales")
+    return spark.read.parquet(f"{run}/kept_sales")
+
+
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """All six sales reports in one long table."""
-    return export.report_bundle(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
+    """All six sales reports in one long table, computed from one materialized input."""
+    kept = _report_input(spark, folder, work_area(spark, "report_bundle"))
+    return export.report_bundle(kept, _users(spark, folder), _snapshot(spark, folder))
 
 
 def report_files_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five report CSV folders and return their row counts."""
     out = work_area(spark, "report_files_export")
-    tables = export.report_tables(_kept(spark, folder), _users(spark, folder), _snapshot(spark, folder))
-    return export.export_report_files(spark, tables, out, mode="overwrite")
+    kept = _report_input(spark, folder, out)
+    tables = export.report_tables(kept, _users(spark, folder), _snapshot(spark, folder))
+    return export.export_report_files(spark, tables, f"{out}/reports", mode="overwrite")
 
 
 # Stored warehouse tables.

@@ -3,6 +3,14 @@
 ``dropDuplicates`` keeps an arbitrary row; these keep the first or last
 row by a caller-given order, so the survivor never depends on how rows
 happen to be partitioned or stored.
+
+Two physical shapes are available.  By default rows are shuffled straight
+on the key and sorted inside each reducer: the cheap plan when keys rarely
+repeat (order ids, user ids), since a sort before the shuffle would not
+remove any rows.  With ``reduce_locally`` each task first keeps its own
+best row per key (a partial window group limit) and only those cross the
+network: the plan for keys that repeat a lot, such as products, where one
+key may hold a large share of all rows.
 """
 
 from __future__ import annotations
@@ -15,20 +23,26 @@ from pyspark.sql import functions as F
 _RANK = "__keep_rank"
 
 
-def _keep(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    # row_number() = 1 is planned as a window group limit: each task keeps
-    # only its local first row per key before the shuffle on the key.
+def _keep(df: DataFrame, keys: list[str], order: Sequence[Column], reduce_locally: bool) -> DataFrame:
+    if not reduce_locally:
+        df = df.repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def keep_first(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+def _keys(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def keep_first(
+    df: DataFrame, keys: str | Sequence[str], order: Sequence[str], reduce_locally: bool = False
+) -> DataFrame:
     """One row per key: the first by ``order`` (ascending, nulls first)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return _keep(df, keys, [F.col(c).asc_nulls_first() for c in order])
+    return _keep(df, _keys(keys), [F.col(c).asc_nulls_first() for c in order], reduce_locally)
 
 
-def keep_last(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_last(
+    df: DataFrame, keys: str | Sequence[str], order: Sequence[str], reduce_locally: bool = False
+) -> DataFrame:
     """One row per key: the last by ``order`` (a later row replaces an earlier one)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return _keep(df, keys, [F.col(c).desc_nulls_last() for c in order])
+    return _keep(df, _keys(keys), [F.col(c).desc_nulls_last() for c in order], reduce_locally)

@@ -68,13 +68,12 @@ def monthly_new_customers(kept: DataFrame) -> DataFrame:
 def cohort_retention(kept: DataFrame) -> DataFrame:
     """Active customers by first-purchase month and whole months since it.
 
-    Sales are reduced to distinct ``(customer, month)`` pairs before the
-    join with each customer's cohort month, so the join carries at most one
-    row per customer and month.
+    Sales are first reduced to distinct ``(customer, month)`` pairs; the
+    cohort month is then a window minimum over a customer's pairs, a few
+    dozen rows even for the heaviest buyer, so the sales are read once.
     """
     active = _dated(kept).select("customer_id", "month").distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    joined = active.join(cohorts, "customer_id")
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     since = (month_index("month") - month_index("cohort_month")).cast("int")
     return joined.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count("*").alias("active_customers")

@@ -62,8 +62,13 @@ def dim_customers(kept: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def dim_products(kept: DataFrame) -> DataFrame:
-    """One price per product: the price of its first kept sale in file order."""
-    first = keep_first(kept.where(F.col("product_id").isNotNull()), "product_id", FILE_ORDER)
+    """One price per product: the price of its first kept sale in file order.
+
+    Products repeat across many sales (one may hold a large share), so
+    each task keeps its own first sale per product before the shuffle.
+    """
+    priced = kept.where(F.col("product_id").isNotNull())
+    first = keep_first(priced, "product_id", FILE_ORDER, reduce_locally=True)
     return first.select("product_id", "price")
 
 

@@ -89,24 +89,26 @@ def sales_line_validation(feed: DataFrame) -> DataFrame:
 def sales_quality_summary(feed: DataFrame) -> DataFrame:
     """Profile of the landing lines as ``(metric, value)`` rows.
 
-    Null counts and the bad-date count come from one pass with no shuffle;
-    distinct lines and order ids come from one de-duplication of
-    ``(source_file, line_no)`` followed by a count per order id.
+    Copies of a line are identical, so the feed is first reduced to one
+    row per distinct line with its number of copies and its null flags (a
+    partial aggregate, one scan); all metrics follow from that table.
     """
     text = F.col("order_date")
-    bad_date = text.isNotNull() & sale_date(text).isNull()
-    counts = feed.agg(
-        F.count("*").alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in
-          ("customer_id", "product_id", "quantity", "price", "order_date")],
-        F.count_if(bad_date).alias("bad_order_date"),
+    flags = {
+        **{f"null_{c}": F.col(c).isNull() for c in ("customer_id", "product_id", "quantity", "price", "order_date")},
+        "bad_order_date": text.isNotNull() & sale_date(text).isNull(),
+    }
+    per_line = feed.groupBy("source_file", "line_no", "order_id", *[v.alias(k) for k, v in flags.items()]).agg(
+        F.count("*").alias("copies")
     )
-    lines = feed.select("source_file", "line_no", "order_id").distinct()
-    per_order = lines.groupBy("order_id").agg(F.count("*").alias("n"))
+    counts = per_line.agg(
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("distinct_lines"),
+        *[F.sum(F.when(F.col(k), F.col("copies")).otherwise(0)).alias(k) for k in flags],
+    )
+    per_order = per_line.groupBy("order_id").agg(F.count("*").alias("n"))
     orders = per_order.agg(
-        F.sum("n").alias("distinct_lines"),
-        F.count("*").alias("distinct_order_ids"),
-        F.count_if(F.col("n") >= 2).alias("repeated_order_ids"),
+        F.count("*").alias("distinct_order_ids"), F.count_if(F.col("n") >= 2).alias("repeated_order_ids")
     )
     return _long(counts).unionByName(_long(orders))
 
