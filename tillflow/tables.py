@@ -34,15 +34,26 @@ class TableSet:
         self.root = root.rstrip("/")
         self.tables = dict(tables)
         self.manifest = f"{self.root}/_manifest"
+        self._entries: list | None = None
 
     def _log(self) -> list:
-        try:
-            log = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
-            return log.collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        """The manifest rows, read once and kept until this writer publishes.
+
+        With one writer at a time, the log can only change through this
+        object, so it is re-read only after :meth:`publish` or :meth:`create`.
+        """
+        if self._entries is None:
+            try:
+                self._entries = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._entries = []
+        return self._entries
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, e.g. after another writer published."""
+        self._entries = None
 
     def state(self) -> tuple[int, dict[str, list[str]]]:
         """The latest version and each table's current folders (metadata only)."""
@@ -105,6 +116,7 @@ class TableSet:
         if not rows:
             rows = [(version, next(iter(self.tables)), None, "append", tag)]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        self.refresh()
         return version
 
     def create(self, seed: Mapping[str, str] | None = None) -> None:
@@ -118,3 +130,4 @@ class TableSet:
         rows.update(seed or {})
         version_rows = [(1, name, path, "replace", None) for name, path in rows.items()]
         self.spark.createDataFrame(version_rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        self.refresh()
