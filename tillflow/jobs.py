@@ -312,10 +312,8 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean typed sales table plus quarantine of unreadable dates; returns the clean table."""
     run = work_area(spark, "sales_ingest")
-    clean, quarantine = sales.sales_ingest(read_sales_feed(spark, folder))
-    clean.write.parquet(f"{run}/sales")
-    quarantine.write.parquet(f"{run}/quarantine")
-    return spark.read.schema(clean.schema).parquet(f"{run}/sales")
+    sales.write_ingest(read_sales_feed(spark, folder), f"{run}/sales", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/sales")
 
 
 def customer_scd_history(spark: SparkSession, folder: str) -> DataFrame:

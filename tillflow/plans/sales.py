@@ -10,6 +10,7 @@ content or by the physical order of rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,22 @@ def sales_ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_by_date(kept_sales(feed))
 
 
+def write_ingest(feed: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write the clean sales table and the quarantine, computing the kept lines once.
+
+    The kept lines are persisted for the two writes (memory, spilling to
+    disk); a lost executor recomputes its part from the landing files,
+    which gives the same rows.
+    """
+    kept = kept_sales(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = split_by_date(kept)
+        clean.write.parquet(clean_path)
+        quarantine.write.parquet(quarantine_path)
+    finally:
+        kept.unpersist()
+
+
 def split_by_date(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split already kept lines into ``(clean, quarantine)`` by whether the date is readable."""
     kept = with_sale_date(kept)
