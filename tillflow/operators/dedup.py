@@ -4,13 +4,14 @@
 row by a caller-given order, so the survivor never depends on how rows
 happen to be partitioned or stored.
 
-Two physical shapes are available.  By default rows are shuffled straight
-on the key and sorted inside each reducer: the cheap plan when keys rarely
-repeat (order ids, user ids), since a sort before the shuffle would not
-remove any rows.  With ``reduce_locally`` each task first keeps its own
-best row per key (a partial window group limit) and only those cross the
-network: the plan for keys that repeat a lot, such as products, where one
-key may hold a large share of all rows.
+Two physical shapes are available.  By default (``reduce_locally``) each
+task first keeps its own best row per key (a partial window group limit)
+and only those rows cross the network, so a key that holds a large share
+of all rows (a popular product, or a landing file delivered many times
+over, whose copies all share their order ids) reaches its reducer as at
+most one row per task.  With ``reduce_locally=False`` rows are shuffled
+straight on the key and sorted only in the reducers, which saves the sort
+before the shuffle when the keys are known to be unique or nearly so.
 """
 
 from __future__ import annotations
@@ -35,14 +36,14 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 
 
 def keep_first(
-    df: DataFrame, keys: str | Sequence[str], order: Sequence[str], reduce_locally: bool = False
+    df: DataFrame, keys: str | Sequence[str], order: Sequence[str], reduce_locally: bool = True
 ) -> DataFrame:
     """One row per key: the first by ``order`` (ascending, nulls first)."""
     return _keep(df, _keys(keys), [F.col(c).asc_nulls_first() for c in order], reduce_locally)
 
 
 def keep_last(
-    df: DataFrame, keys: str | Sequence[str], order: Sequence[str], reduce_locally: bool = False
+    df: DataFrame, keys: str | Sequence[str], order: Sequence[str], reduce_locally: bool = True
 ) -> DataFrame:
     """One row per key: the last by ``order`` (a later row replaces an earlier one)."""
     return _keep(df, _keys(keys), [F.col(c).desc_nulls_last() for c in order], reduce_locally)

@@ -68,7 +68,7 @@ def dim_products(kept: DataFrame) -> DataFrame:
     each task keeps its own first sale per product before the shuffle.
     """
     priced = kept.where(F.col("product_id").isNotNull())
-    first = keep_first(priced, "product_id", FILE_ORDER, reduce_locally=True)
+    first = keep_first(priced, "product_id", FILE_ORDER)
     return first.select("product_id", "price")
 
 

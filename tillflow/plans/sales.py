@@ -25,8 +25,10 @@ FEED_COLUMNS = schemas.SALES_FEED.fieldNames()
 def kept_sales(feed: DataFrame) -> DataFrame:
     """One landing line per order id: the first in file order.
 
-    One shuffle on ``order_id``; order ids are nearly unique, so this
-    exchange cannot be skewed by a hot customer or product.
+    One shuffle on ``order_id``.  Each task keeps its own first line per
+    order id before the shuffle, so even an order id repeated on a large
+    share of all lines (a file delivered over and over) sends at most one
+    row per task to its reducer.
     """
     return keep_first(feed, "order_id", FILE_ORDER)
 
