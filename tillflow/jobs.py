@@ -291,6 +291,17 @@ def sales_temperature_regression(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per product and month."""
+    return analytics.product_sales_by_month(_kept(spark, folder))
+
+
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest outcome per landing file."""
+    feed = read_sales_feed(spark, folder)
+    return analytics.landing_file_summary(feed, sales.kept_sales(feed))
+
+
 def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per month."""
     return analytics.approx_distinct_customers_per_month(_kept(spark, folder))

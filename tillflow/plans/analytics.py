@@ -132,6 +132,11 @@ def _per_customer(kept: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _mean_amount() -> F.Column:
+    """Exact sum of non-null amounts over their count, as double; null when there are none."""
+    return F.when(F.sum("amounts") > 0, money_to_double(F.sum("revenue")) / F.sum("amounts"))
+
+
 def _zero_if_null(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0).cast("decimal(38,2)"))
 
@@ -176,9 +181,7 @@ def avg_sales_per_weather(kept: DataFrame, users: DataFrame, snapshot: DataFrame
     """
     joined = _per_customer(kept).join(customer_weather(users, snapshot), "customer_id")
     grouped = joined.where(F.col("main_weather").isNotNull()).groupBy("main_weather")
-    return grouped.agg(
-        (money_to_double(F.sum("revenue")) / F.sum("amounts")).alias("sales_amount")
-    )
+    return grouped.agg(_mean_amount().alias("sales_amount"))
 
 
 def temperature_band_sales(kept: DataFrame, users: DataFrame, snapshot: DataFrame, width: float = 5.0) -> DataFrame:
@@ -190,7 +193,7 @@ def temperature_band_sales(kept: DataFrame, users: DataFrame, snapshot: DataFram
         .groupBy(band.alias("band_start"))
         .agg(
             F.sum("sales").cast("bigint").alias("sales"),
-            (money_to_double(F.sum("revenue")) / F.sum("amounts")).alias("mean_amount"),
+            _mean_amount().alias("mean_amount"),
         )
     )
 
@@ -271,6 +274,42 @@ def approx_heavy_hitter_products(kept: DataFrame, share: float = 0.01) -> DataFr
     return units.where(F.col("units") >= F.lit(share * total)).where(F.lit(total > 0))
 
 
+def product_sales_by_month(kept: DataFrame) -> DataFrame:
+    """Sales count, units and revenue per product and calendar month of dated kept sales."""
+    dated = with_sale_date(kept).where(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+    return dated.groupBy("product_id", month_start("sale_date").alias("month")).agg(
+        F.count("*").alias("sales"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        money_to_double(money_sum(amount())).alias("revenue"),
+    )
+
+
+def landing_file_summary(feed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Ingest outcome per landing file: lines, copies, kept lines, quarantined, superseded.
+
+    ``kept`` are the kept lines of ``feed``.  A distinct line of a file is
+    kept when it is its order id's first line, quarantined when it is kept
+    but its date is unreadable, and superseded when another line of its
+    order id was kept.  Lines are reduced per file before the join with the
+    kept positions, which carry only file and line.
+    """
+    lines = feed.groupBy("source_file", "line_no").agg(
+        F.count("*").alias("copies"), F.min("ingested_at").alias("ingested_at")
+    )
+    winners = with_sale_date(kept).select(
+        "source_file", "line_no", F.lit(True).alias("won"), F.col("sale_date").isNull().alias("bad_date")
+    )
+    joined = lines.join(winners, ["source_file", "line_no"], "left")
+    return joined.groupBy("source_file").agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.count("*").alias("lines"),
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count_if(F.col("won").isNotNull()).alias("kept"),
+        F.count_if(F.col("won").isNotNull() & F.col("bad_date")).alias("quarantined"),
+        F.count_if(F.col("won").isNull()).alias("superseded"),
+    )
+
+
 # Reference SQL (DuckDB).
 _DATED_SQL = f"""WITH {KEPT_SALES_SQL}, dated AS (
   SELECT *, {SALE_DATE_SQL} AS sale_date, date_trunc('month', {SALE_DATE_SQL})::DATE AS month FROM kept
@@ -374,3 +413,19 @@ SELECT count(*)::BIGINT AS n,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
 FROM pts"""
+
+PRODUCT_SALES_BY_MONTH_SQL = f"""{_DATED_SQL}
+SELECT product_id, month, count(*)::BIGINT AS sales, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(quantity * price), 0) AS DOUBLE) AS revenue
+FROM dated WHERE sale_date IS NOT NULL AND product_id IS NOT NULL GROUP BY product_id, month"""
+
+LANDING_FILE_SUMMARY_SQL = f"""WITH {KEPT_SALES_SQL}, lines AS (
+  SELECT source_file, line_no, count(*) AS copies, min(ingested_at) AS ingested_at
+  FROM sales_feed GROUP BY source_file, line_no
+), winners AS (
+  SELECT source_file, line_no, {SALE_DATE_SQL} IS NULL AS bad_date FROM kept
+)
+SELECT l.source_file, min(l.ingested_at) AS ingested_at, count(*)::BIGINT AS lines, sum(l.copies)::BIGINT AS rows,
+       count(w.line_no)::BIGINT AS kept, count(*) FILTER (WHERE w.bad_date)::BIGINT AS quarantined,
+       count(*) FILTER (WHERE w.line_no IS NULL)::BIGINT AS superseded
+FROM lines l LEFT JOIN winners w USING (source_file, line_no) GROUP BY l.source_file"""
