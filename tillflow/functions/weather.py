@@ -9,50 +9,54 @@ are then read in the JVM with ``from_json`` against an explicit schema.
 
 from __future__ import annotations
 
-import ast
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StringType
 
 from tillflow.schemas import WEATHER
 
 
-def _as_json_object(text: str | None) -> str | None:
-    """JSON text of a reply that is a JSON or Python-literal dict, else None."""
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except ValueError:
-        value = None
-        stripped = text.strip()
-        if stripped.startswith("{"):
+def _payload_udf():
+    """Build the reply-to-JSON pandas UDF from nested functions.
+
+    Nested functions are shipped to the Python workers by value, so the
+    workers need only pandas and the standard library, not this package.
+    """
+    import ast
+    import json
+
+    def as_json_object(text):
+        """JSON text of a reply that is a JSON or Python-literal dict, else None."""
+        try:
+            value = json.loads(text)
+        except ValueError:
+            stripped = text.strip()
+            if not stripped.startswith("{"):
+                return None
             try:
                 value = ast.literal_eval(stripped)
             except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
                 return None
-            if isinstance(value, dict):
-                try:
-                    return json.dumps(value, ensure_ascii=False)
-                except (TypeError, ValueError):
-                    return None
-        return None
-    return text if isinstance(value, dict) else None
+            if not isinstance(value, dict):
+                return None
+            try:
+                return json.dumps(value, ensure_ascii=False)
+            except (TypeError, ValueError):
+                return None
+        return text if isinstance(value, dict) else None
 
+    def payloads_to_json(payloads: pd.Series) -> pd.Series:
+        """Vectorized: reply text as JSON object text, or null when it is not a dict."""
+        return payloads.map(as_json_object, na_action="ignore").astype(object).where(payloads.notna(), None)
 
-def _payloads_to_json(payloads: pd.Series) -> pd.Series:
-    """Vectorized: reply text as JSON object text, or null when it is not a dict."""
-    return payloads.map(_as_json_object, na_action="ignore").astype(object).where(payloads.notna(), None)
+    # Marked non-deterministic only so that Catalyst evaluates it once per
+    # row: a deterministic UDF would be copied into filters pushed below it
+    # and run in Python a second time.
+    return F.pandas_udf(payloads_to_json, StringType()).asNondeterministic()
 
 
-# Marked non-deterministic only so that Catalyst evaluates it once per row:
-# a deterministic UDF would be copied into filters pushed below it and run
-# in Python a second time.
-payload_to_json = F.pandas_udf(_payloads_to_json, StringType()).asNondeterministic()
+payload_to_json = _payload_udf()
 
 
 def parse_payload(payload: Column | str) -> Column:
