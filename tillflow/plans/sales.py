@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions import sale_date, strip_space, utc_date
+from tillflow.functions import sale_date, utc_date
 from tillflow.operators import keep_first
 
 FILE_ORDER = ["ingested_at", "source_file", "line_no"]

@@ -15,14 +15,22 @@ from pyspark.sql import SparkSession
 # Settings a retail batch job wants on any cluster: adaptive execution to
 # coalesce small shuffle partitions, split skewed join partitions (one
 # customer may own a large share of all sales) and turn joins with a small
-# side into broadcasts at run time, plus a UTC session clock.
+# side into broadcasts at run time (Spark checks the measured size against
+# the broadcast threshold first), a UTC session clock, and no web UI.
+# Size ``spark.sql.shuffle.partitions`` to the largest shuffle (about its
+# input bytes / 200 MB); adaptive execution merges the partitions that
+# smaller stages do not need.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
