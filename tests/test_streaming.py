@@ -73,3 +73,14 @@ def test_monthly_trend_counts_late_lines_into_closed_months(spark, scratch):
     jan = got[date(2024, 1, 1)]
     assert (jan.sales_amount, jan.on_time_amount, jan.late_amount, jan.late_lines, jan.closed) == (15.0, 10.0, 5.0, 1, True)
     assert got[date(2024, 6, 1)].closed is False
+
+
+def test_compaction_keeps_rows_and_exactly_once(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    for i, rows in enumerate((FIRST, SECOND)):
+        _arrive(spark, landing, rows, 1_000_000_000 + 100 * i)
+    job = SalesStream(spark, root, [CustomerTotals()], compact_every=1)
+    job.run(landing_stream(spark, landing)).awaitTermination()
+    assert len(job.store.state()[1]["kept"]) == 1
+    assert sorted(r.order_id for r in job.store.table("kept").collect()) == [1, 2, 3, 4]
+    assert dict(tuple(r) for r in CustomerTotals.result(job.store).collect()) == {7: 21.0, 8: 5.0, 9: 3.0}

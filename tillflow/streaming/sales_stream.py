@@ -230,10 +230,17 @@ class MonthlyTrend(Consumer):
 
 
 class SalesStream:
-    """The exactly-once landing-lines stream job rooted at ``root``."""
+    """The exactly-once landing-lines stream job rooted at ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, consumers: Sequence[Consumer] = ()):
+    With ``compact_every`` the state tables (kept lines, processed files)
+    are compacted after every that many micro-batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, consumers: Sequence[Consumer] = (), compact_every: int | None = None
+    ):
         self.spark = spark
+        self.compact_every = compact_every
         self.root = root.rstrip("/")
         self.consumers = list(consumers)
         tables = {
@@ -271,6 +278,10 @@ class SalesStream:
             appended.update(more_appended)
             replaced.update(more_replaced)
         store.publish(appended=appended, replaced=replaced, tag=batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            # The dedup state grows by a folder per batch; fold it together.
+            for name in ("kept", "files"):
+                store.compact(name)
 
     def run(self, stream: DataFrame, until_caught_up: bool = True) -> StreamingQuery:
         """Start the job on ``stream``; with ``until_caught_up`` it stops once all input is processed."""

@@ -119,6 +119,18 @@ class TableSet:
         self.refresh()
         return version
 
+    def compact(self, name: str, files: int | None = None) -> int:
+        """Rewrite table ``name`` as one folder of ``files`` files and publish it as a replace.
+
+        Streams add a folder per micro-batch; compacting keeps listings and
+        scans cheap.  The rows are unchanged, and the replaced folders stay
+        on disk (readers of older versions may still use them).
+        """
+        rows = self.table(name)
+        if files:
+            rows = rows.repartition(files)
+        return self.publish(replaced={name: self.stage(name, rows)})
+
     def create(self, seed: Mapping[str, str] | None = None) -> None:
         """Create the tables when the set has none; an existing set is left untouched.
 
