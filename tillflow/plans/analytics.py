@@ -20,6 +20,7 @@ from tillflow.plans.reports import customer_revenue, money_sum
 from tillflow.plans.sales import KEPT_SALES_SQL, SALE_DATE_SQL, with_sale_date
 from tillflow.plans.users import CURRENT_USERS_SQL
 from tillflow.plans.weather import PARSED_OBS_SQL
+from tillflow.session import checkpoint_root
 
 
 def _dated(kept: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def customer_revenue_pareto(kept: DataFrame) -> DataFrame:
     revenue = customer_revenue(kept)
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
     ranked = global_rank_and_running_sum(revenue, order, "revenue", "rank", "running")
-    total = revenue.agg(F.sum("revenue")).first()[0]
+    # Read from the ranked rows, which are already materialized.
+    total = ranked.agg(F.sum("revenue")).first()[0]
     share = (
         F.lit(None).cast("double")
         if total is None or total == 0
@@ -222,6 +224,9 @@ def sales_temperature_regression(kept: DataFrame, users: DataFrame, snapshot: Da
         .join(customer_weather(users, snapshot).where(F.col("temperature").isNotNull()), "customer_id")
         .select("n", F.col("temperature").alias("x"), money_to_double("sy").alias("sy"), F.col("syy").cast("double"))
     )
+    # One row per customer, read by both passes: materialize it once.
+    checkpoint_root(kept.sparkSession)
+    per = per.checkpoint(eager=True)
     head = per.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("x")).alias("sx"), F.sum("sy").alias("sy")).first()
     n = int(head["n"] or 0)
     spark = kept.sparkSession
@@ -270,6 +275,8 @@ def approx_heavy_hitter_products(kept: DataFrame, share: float = 0.01) -> DataFr
         .groupBy("product_id")
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
     )
+    checkpoint_root(kept.sparkSession)
+    units = units.checkpoint(eager=True)
     total = units.agg(F.sum("units")).first()[0] or 0
     return units.where(F.col("units") >= F.lit(share * total)).where(F.lit(total > 0))
 
