@@ -96,3 +96,19 @@ def test_whole_run_is_restart_safe(spark, data_root):
     assert {name: _sorted(wh.table(name)) for name in schemas.WAREHOUSE_TABLES} == first
     ids = [r[0] for r in first["WeatherRecord"]]
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_snapshots_keep_the_state_and_the_last_tag(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    rows = spark.createDataFrame([(1, Decimal("1.00"))], schemas.PRODUCTS)
+    wh.publish(appended={"Products": wh.stage("Products", rows)}, tag=3)
+    wh.publish(appended={"Products": wh.stage("Products", rows)}, tag=4)
+    before = wh.state()[1]
+    wh.snapshot()
+    wh.publish(appended={"Orders": wh.stage("Orders", spark.createDataFrame([(9, 1, None, 1, 1)], schemas.ORDERS))})
+    reader = Warehouse(spark, f"{scratch}/wh")
+    assert reader.state()[1]["Products"] == before["Products"]
+    assert reader.table("Products").count() == 2 and reader.table("Orders").count() == 1
+    assert reader.last_tag() == 4
+    assert all(r["version"] >= 4 for r in reader._log())

@@ -282,6 +282,7 @@ class SalesStream:
             # The dedup state grows by a folder per batch; fold it together.
             for name in ("kept", "files"):
                 store.compact(name)
+            store.snapshot()
 
     def run(self, stream: DataFrame, until_caught_up: bool = True) -> StreamingQuery:
         """Start the job on ``stream``; with ``until_caught_up`` it stops once all input is processed."""

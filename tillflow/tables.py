@@ -35,20 +35,30 @@ class TableSet:
         self.tables = dict(tables)
         self.manifest = f"{self.root}/_manifest"
         self._entries: list | None = None
+        self._last_tag: int | None = None
 
     def _log(self) -> list:
-        """The manifest rows, read once and kept until this writer publishes.
+        """The manifest rows from the latest snapshot on, read once per published version.
 
         With one writer at a time, the log can only change through this
         object, so it is re-read only after :meth:`publish` or :meth:`create`.
+        Only rows from the latest snapshot version on reach the driver; the
+        snapshot and the largest tag are found by aggregates in Spark.
         """
         if self._entries is None:
             try:
-                self._entries = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).collect()
+                log = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
+                head = log.agg(
+                    F.max(F.when(F.col("action") == "snapshot", F.col("version"))).alias("snap"),
+                    F.max("tag").alias("tag"),
+                ).first()
+                since = head["snap"] or 0
+                self._entries = log.where(F.col("version") >= since).collect()
+                self._last_tag = head["tag"]
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
-                self._entries = []
+                self._entries, self._last_tag = [], None
         return self._entries
 
     def refresh(self) -> None:
@@ -57,12 +67,16 @@ class TableSet:
 
     def state(self) -> tuple[int, dict[str, list[str]]]:
         """The latest version and each table's current folders (metadata only)."""
-        entries = sorted(self._log(), key=lambda r: (r["version"], r["table_name"]))
+        entries = sorted(self._log(), key=lambda r: (r["version"], r["action"] != "snapshot", r["table_name"]))
         folders: dict[str, list[str]] = {}
         version = 0
+        snapshot_version = None
         for row in entries:
             version = max(version, row["version"])
             name = row["table_name"]
+            if row["action"] == "snapshot" and snapshot_version != row["version"]:
+                snapshot_version = row["version"]
+                folders = {}
             if row["action"] == "replace":
                 folders[name] = []
             folders.setdefault(name, [])
@@ -72,8 +86,8 @@ class TableSet:
 
     def last_tag(self) -> int | None:
         """The largest tag published so far, or None."""
-        tags = [r["tag"] for r in self._log() if r["tag"] is not None]
-        return max(tags) if tags else None
+        self._log()
+        return self._last_tag
 
     def exists(self) -> bool:
         return self.state()[0] > 0
@@ -119,6 +133,20 @@ class TableSet:
         self.refresh()
         return version
 
+    def snapshot(self) -> int:
+        """Publish the current folders of every table as one snapshot version.
+
+        Readers start from the latest snapshot, so the part of the manifest
+        that reaches the driver stays as small as the current table set,
+        however many versions were published before.
+        """
+        version, folders = self.state()
+        new = version + 1
+        rows = [(new, name, path, "snapshot", None) for name in self.tables for path in (folders.get(name) or [None])]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        self.refresh()
+        return new
+
     def compact(self, name: str, files: int | None = None) -> int:
         """Rewrite table ``name`` as one folder of ``files`` files and publish it as a replace.
 
