@@ -57,3 +57,21 @@ def test_kept_sales_shuffle_once_on_order_id_and_scan_prunes_columns(spark, data
     assert re.search(r"hashpartitioning\(order_id", plan)
     scan = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "product_id" not in scan and "order_date" not in scan
+
+
+def test_keep_first_reduces_each_key_before_its_shuffle(spark, data_root):
+    plan = _plan(jobs.dedup_orders_first(spark, str(data_root / "sf0.001")))
+    partial = plan.index("row_number(), 1, Partial")
+    exchange = plan.index("Exchange hashpartitioning(order_id")
+    assert exchange < partial  # the partial limit sits below (after, in text) the exchange
+
+
+def test_a_file_delivered_many_times_collapses_to_one_line_per_order(spark):
+    from rows import feed, sale, ts
+
+    from tillflow.plans import sales
+
+    copies = [sale(1, 7, 1, 1, "1.00", "2024-01-01", "hot.csv", 2, ts(1))] * 3000
+    copies += [sale(2, 8, 1, 1, "1.00", "2024-01-01", "hot.csv", 3, ts(1))] * 3000
+    kept = sales.dedup_orders_first(feed(spark, copies, partitions=12)).collect()
+    assert sorted((r.order_id, r.line_no) for r in kept) == [(1, 2), (2, 3)]
