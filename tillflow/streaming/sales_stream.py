@@ -1,22 +1,29 @@
 """Landing sales lines as a stream: first line per order id, exactly once.
 
 Landing files arrive in a folder and are read with Structured Streaming,
-whole files per micro-batch, in arrival order.  Each micro-batch runs in
-``foreachBatch``:
-
-1. lines of files already processed (same ``source_file``) are dropped;
-2. the first line per order id in file order is kept, unless the order id
-   was kept by an earlier batch (a stored order id always wins);
-3. the kept lines, the clean sales, the quarantine of unreadable dates
-   and the processed file names are written as new folders, consumers add
-   their own tables, and everything is published as one version of a
-   :class:`~tillflow.tables.TableSet` tagged with the batch id.
-
-A batch that Spark replays after a failure finds its tag already
-published and does nothing; a batch that stopped before publishing is
-recomputed.  Together with the stream checkpoint this makes every table
-exactly-once across restarts.  The seen order ids and processed files are
-durable tables, read with column pruning in each batch.
+whole files per micro-batch, in arrival order.
+
+The first line of each order id is kept by a stateful streaming
+aggregate: per order id the state store holds the smallest line by file
+position ``(ingested_at, source_file, line_no)``, together with the
+timestamp of the micro-batch in which that line arrived.  In update mode
+each micro-batch emits only the order ids it touched; an order id is new
+exactly when its first line carries the current batch's timestamp.  A
+later line for a stored order id, or a copy of a line from a file
+delivered again, never changes the stored first line, so it is ignored.
+The work per batch is proportional to the batch, not to the history; the
+state lives in the checkpoint (use the RocksDB state store provider for
+large state).
+
+Each micro-batch's new first lines then go through ``foreachBatch``: the
+kept lines, the clean sales, the quarantine of unreadable dates and the
+files that supplied kept lines are written as new folders, consumers add
+their own tables, and everything is published as one version of a
+:class:`~tillflow.tables.TableSet` tagged with the batch id.  A batch that
+Spark replays after a failure finds its tag already published and does
+nothing; a batch that stopped before publishing is recomputed from the
+same state version.  Together with the stream checkpoint this makes every
+table exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -38,7 +45,6 @@ from pyspark.sql.types import (
 
 from tillflow import schemas
 from tillflow.functions import amount, month_start, sale_date
-from tillflow.operators import keep_first
 from tillflow.plans import enrich, sales
 from tillflow.plans.sales import FILE_ORDER
 from tillflow.tables import TableSet
@@ -48,11 +54,26 @@ CLEAN_SALES = StructType(
     [StructField(f.name, DateType()) if f.name == "order_date" else f for f in schemas.SALES_FEED.fields]
 )
 QUARANTINE = StructType(schemas.SALES_FEED.fields + [StructField("reason", StringType())])
+# Landing files that supplied at least one kept line.
 FILES = StructType([StructField("source_file", StringType())])
 
 Staged = tuple[dict[str, str], dict[str, str]]
 
 
+def first_lines(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: per order id, its first line so far and when it was last touched.
+
+    ``first`` is the smallest line by file position with ``seen_at``, the
+    timestamp of the micro-batch it arrived in; ``touched`` is the latest
+    micro-batch timestamp among the order id's lines.
+    """
+    others = [c for c in schemas.SALES_FEED.fieldNames() if c not in FILE_ORDER and c != "order_id"]
+    marked = stream.withColumn("seen_at", F.current_timestamp())
+    return marked.groupBy("order_id").agg(
+        F.min(F.struct(*FILE_ORDER, *others, "seen_at")).alias("first"), F.max("seen_at").alias("touched")
+    )
+
+
 def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Landing lines arriving as Parquet files in ``path``, oldest files first."""
     return (
@@ -232,8 +253,9 @@ class MonthlyTrend(Consumer):
 class SalesStream:
     """The exactly-once landing-lines stream job rooted at ``root``.
 
-    With ``compact_every`` the state tables (kept lines, processed files)
-    are compacted after every that many micro-batches.
+    With ``compact_every`` the tables that grow by a folder per batch
+    (kept lines, files) are compacted after every that many micro-batches
+    and the manifest is snapshotted.
     """
 
     def __init__(
@@ -253,24 +275,36 @@ class SalesStream:
             tables.update({k: v for k, v in c.tables.items()})
         self.store = TableSet(spark, f"{self.root}/tables", tables)
         self.checkpoint = f"{self.root}/checkpoint"
+        self._last_batch_time = None
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch (the ``foreachBatch`` function)."""
+    def new_first_lines(self, touched: DataFrame) -> DataFrame:
+        """The first lines that arrived in this micro-batch, from the emitted aggregate rows."""
+        batch_time = touched.agg(F.max("touched")).first()[0]
+        fresh = touched.where(F.col("first.seen_at") == F.col("touched")).select(
+            "order_id", *[F.col(f"first.{c}").alias(c) for c in schemas.SALES_FEED.fieldNames() if c != "order_id"]
+        )
+        if self._last_batch_time is not None and batch_time is not None and batch_time <= self._last_batch_time:
+            # Two micro-batches with one timestamp cannot be told apart by the
+            # marker; fall back to the stored order ids for this batch.
+            fresh = fresh.join(self.store.table("kept").select("order_id"), "order_id", "left_anti")
+        if batch_time is not None:
+            self._last_batch_time = batch_time
+        return fresh.select(*schemas.SALES_FEED.fieldNames())
+
+    def process(self, touched: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of emitted first lines (the ``foreachBatch`` function)."""
         last = self.store.last_tag()
         if last is not None and batch_id <= last:
             return
         store = self.store
-        lines = batch.join(store.table("files"), "source_file", "left_anti")
-        seen = store.table("kept").select("order_id")
-        fresh = keep_first(lines, "order_id", FILE_ORDER).join(seen, "order_id", "left_anti")
-        kept_path = store.stage("kept", fresh.select(*schemas.SALES_FEED.fieldNames()))
+        kept_path = store.stage("kept", self.new_first_lines(touched))
         kept = self.spark.read.schema(schemas.SALES_FEED).parquet(kept_path)
         clean, quarantine = sales.split_by_date(kept)
         appended = {
             "kept": kept_path,
             "sales": store.stage("sales", clean),
             "quarantine": store.stage("quarantine", quarantine),
-            "files": store.stage("files", lines.select("source_file").distinct()),
+            "files": store.stage("files", kept.select("source_file").distinct()),
         }
         replaced: dict[str, str] = {}
         for consumer in self.consumers:
@@ -279,14 +313,19 @@ class SalesStream:
             replaced.update(more_replaced)
         store.publish(appended=appended, replaced=replaced, tag=batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            # The dedup state grows by a folder per batch; fold it together.
+            # These tables grow by a folder per batch; fold them together.
             for name in ("kept", "files"):
                 store.compact(name)
             store.snapshot()
 
     def run(self, stream: DataFrame, until_caught_up: bool = True) -> StreamingQuery:
         """Start the job on ``stream``; with ``until_caught_up`` it stops once all input is processed."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        writer = (
+            first_lines(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.process)
+            .option("checkpointLocation", self.checkpoint)
+        )
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
         return writer.start()
