@@ -11,4 +11,4 @@ filters and projections into the Parquet scans, and every stage scales
 with the cluster: no stage passes a whole table through the driver.
 """
 
-__all__ = ["session", "schemas", "sources", "functions", "operators", "plans", "streaming", "jobs"]
+__all__ = ["session", "schemas", "sources", "functions", "operators", "plans", "streaming", "tables", "jobs"]
