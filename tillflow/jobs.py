@@ -302,6 +302,16 @@ def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.landing_file_summary(feed, sales.kept_sales(feed))
 
 
+def sales_by_zipcode(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, sales and revenue per five-digit zip code."""
+    return analytics.sales_by_zipcode(_kept(spark, folder), _users(spark, folder))
+
+
+def monthly_lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per month of their last dated purchase."""
+    return analytics.monthly_lapsed_customers(_kept(spark, folder))
+
+
 def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per month."""
     return analytics.approx_distinct_customers_per_month(_kept(spark, folder))

@@ -317,6 +317,34 @@ def landing_file_summary(feed: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_zipcode(kept: DataFrame, users: DataFrame) -> DataFrame:
+    """Customers, sales and revenue per five-digit zip code of the customers' current addresses.
+
+    The zip code is the address text trimmed and cut before a ``-NNNN``
+    extension; empty codes are left out.
+    """
+    zipcode = F.regexp_replace(F.trim(F.col("address.zipcode")), r"-[0-9]{4}$", "")
+    attrs = users.select(F.col("id").alias("customer_id"), zipcode.alias("zipcode")).where(
+        F.col("zipcode").isNotNull() & (F.col("zipcode") != "")
+    )
+    return (
+        _per_customer(kept)
+        .join(attrs, "customer_id")
+        .groupBy("zipcode")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("sales").cast("bigint").alias("sales"),
+            money_to_double(_zero_if_null("revenue")).alias("revenue"),
+        )
+    )
+
+
+def monthly_lapsed_customers(kept: DataFrame) -> DataFrame:
+    """Customers per month of their last dated purchase: who stopped buying when."""
+    last = _dated(kept).groupBy("customer_id").agg(F.max("month").alias("month"))
+    return last.groupBy("month").agg(F.count("*").alias("customers"))
+
+
 # Reference SQL (DuckDB).
 _DATED_SQL = f"""WITH {KEPT_SALES_SQL}, dated AS (
   SELECT *, {SALE_DATE_SQL} AS sale_date, date_trunc('month', {SALE_DATE_SQL})::DATE AS month FROM kept
@@ -436,3 +464,17 @@ SELECT l.source_file, min(l.ingested_at) AS ingested_at, count(*)::BIGINT AS lin
        count(w.line_no)::BIGINT AS kept, count(*) FILTER (WHERE w.bad_date)::BIGINT AS quarantined,
        count(*) FILTER (WHERE w.line_no IS NULL)::BIGINT AS superseded
 FROM lines l LEFT JOIN winners w USING (source_file, line_no) GROUP BY l.source_file"""
+
+SALES_BY_ZIPCODE_SQL = f"""{_PER_CUSTOMER_SQL}, zipped AS (
+  SELECT s.*, regexp_replace(trim(u.address.zipcode), '-[0-9]{{4}}$', '') AS zipcode
+  FROM sales s JOIN current_users u ON u.id = s.customer_id
+)
+SELECT zipcode, count(DISTINCT customer_id)::BIGINT AS customers, count(*)::BIGINT AS sales,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue
+FROM zipped WHERE zipcode IS NOT NULL AND zipcode <> '' GROUP BY zipcode"""
+
+MONTHLY_LAPSED_CUSTOMERS_SQL = f"""{_DATED_SQL}, last AS (
+  SELECT customer_id, max(month) AS month FROM dated
+  WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT month, count(*)::BIGINT AS customers FROM last GROUP BY month"""
