@@ -54,7 +54,9 @@ def parse_weather_payload(obs: DataFrame, keep: list[str] | None = None) -> Data
         F.col("doc.main.humidity").alias("humidity"),
         F.col("doc.coord.lat").alias("coord_lat"),
         F.col("doc.coord.lon").alias("coord_lon"),
-        F.when(F.col("doc").isNotNull(), F.coalesce(F.size("doc.weather"), F.lit(0)))
+        F.when(F.col("doc").isNull(), F.lit(None))
+        .when(F.col("doc.weather").isNull(), F.lit(0))
+        .otherwise(F.size("doc.weather"))
         .cast("int")
         .alias("conditions"),
         *(keep or []),
