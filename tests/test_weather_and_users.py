@@ -94,3 +94,15 @@ def test_enrichment_keeps_every_sale_once(spark):
     assert out[1].main_weather == "Rain" and out[1].temperature == 281.0 and out[1].user_name == "Ann"
     assert out[2].user_name is None and out[3].main_weather is None
     assert out[4].user_name == "Bo" and out[4].geo_lat is None and out[4].main_weather is None
+
+
+def test_missing_weather_list_counts_zero_with_ansi_off(spark):
+    # A reply made up for the test: a dict without a weather list.
+    replies = [("1", "1", 200, '{"main": {"temp": 300.0}}', at(1)), ("2", "2", 200, None, at(1))]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = {r.lat: r.conditions for r in weather.parse_weather_payload(obs(spark, replies)).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert got == {"1": 0, "2": None}
