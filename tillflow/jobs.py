@@ -563,6 +563,6 @@ def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
     for name in schemas.WAREHOUSE_TABLES:
         after = wh.table(name)
         old = before[name]
-        if after.exceptAll(old).limit(1).count() or old.exceptAll(after).limit(1).count():
+        if not after.exceptAll(old).isEmpty() or not old.exceptAll(after).isEmpty():
             raise RuntimeError(f"rerun changed table {name}")
     return wh.row_counts()
