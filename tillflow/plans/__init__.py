@@ -4,5 +4,6 @@ Modules: ``sales`` (landing lines to kept sales), ``users`` (current user
 documents), ``weather`` (saved lookups to a per-coordinate snapshot),
 ``enrich`` (sales with profile and weather), ``model`` (normalized
 tables), ``reports`` and ``analytics`` (aggregates), ``warehouse``
-(versioned tables and their load rules) and ``export`` (file outputs).
+(versioned tables and their load rules), ``export`` (file outputs) and
+``pipeline`` (the end-to-end load run).
 """
