@@ -52,8 +52,10 @@ class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that remembers the ids of words.
 
     The vocabulary splits a text into words first and encodes each by
-    itself, so a word's ids can be kept and looked up.  Texts with
-    characters beyond Latin go through the library as a whole.
+    itself, so a word's ids can be kept and looked up.  New words are
+    encoded together, with spaces between them, and told apart by the
+    vocabulary's word-end tokens.  Texts with characters beyond Latin go
+    through the library as a whole.
     """
 
     def __init__(self, definition: bytes):
@@ -62,22 +64,32 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition.decode())
         self._tokenizer.encode_special_tokens = True
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        if not _PLAIN.fullmatch(text):
-            return self._encode([text])[0]
-        words = _WORDS.findall(text.lower())
+    def _learn(self, words: list[str]) -> None:
+        ids = self._ids(" ".join(words))
+        ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        data = ids.tobytes()
+        self._known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts as little-endian unsigned 32-bit integers."""
+        split = [_WORDS.findall(text.lower()) if _PLAIN.fullmatch(text) else None for text in texts]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        if new := list(set(words) - self._known.keys()):
-            self._known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self._known.__getitem__, words))
+        known = self._known
+        if new := [word for word in set().union(*filter(None, split)) if word not in known]:
+            self._learn(new)
+        return [
+            self._ids(text).tobytes() if words is None else b"".join(map(known.__getitem__, words))
+            for text, words in zip(texts, split, strict=True)
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -106,9 +118,9 @@ def token_pieces(
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = []
-                ids, texts = batch["doc_id"][at : at + 500].to_pylist(), batch["text"][at : at + 500].to_pylist()
-                for doc_id, text in zip(ids, texts, strict=True):
-                    tokens = tokenizer.encode(text or "") + end
+                texts = batch["text"][at : at + 500].fill_null("").to_pylist()
+                for doc_id, ids in zip(batch["doc_id"][at : at + 500].to_pylist(), tokenizer.encode(texts), strict=True):
+                    tokens = ids + end
                     for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
                         own = tokens[start : start + 4 * capacity]
                         length = len(own) // 4
