@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import packing, topk, warc
+from tillflow.llm import langid, packing, simhash, topk, warc
 from tillflow.llm.bpe import ByteBpe
 from tillflow.llm.tables import table, text_or_empty
 
@@ -54,3 +54,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
+    model = langid.fit(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document of its near-duplicate group."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

@@ -100,13 +100,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_: str, v
     rows = vectors.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_).alias("id"), F.col(vector).alias("v"),
         is_query.alias("asks"),
-    )
+    )
     rows = materialize(rows, "vectors")
     size = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("q"), F.max(F.size("v")).alias("width")).first()
     width = size.width or 0
     blocks, query_blocks = -(-size.n // BLOCK) or 1, -(-size.q // QUERY_BLOCK) or 1
     mixed = F.xxhash64("row")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = rows.select("row", "id", "v", F.pmod(mixed, F.lit(blocks)).cast("int").alias("block"),
                              every(query_blocks).alias("asked"))
     queries = rows.where("asks").select("row", "id", "v", every(blocks).alias("block"),
