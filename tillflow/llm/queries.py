@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import langid, packing, simhash, topk, warc
+from tillflow.llm import langid, packing, pii, quality, simhash, topk, warc
 from tillflow.llm.bpe import ByteBpe
 from tillflow.llm.tables import table, text_or_empty
 
@@ -69,3 +69,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document of its near-duplicate group."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind that has a pattern."""
+    docs = table(spark, folder, "documents").select("doc_id", pii.personal_data(text_or_empty()).alias("found"))
+    of = lambda *kinds: F.filter("found", lambda span: span.kind.isin(*kinds))
+    return docs.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(pii.span_list(of(*pii.PATTERN_KINDS)), 256).alias("base_sha256"),
+        pii.span_list(F.col("found")).alias("spans"),
+    )
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the quality verdict of every document."""
+    found = quality.with_verdict(quality.measures(table(spark, folder, "documents")))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance",
+    )
