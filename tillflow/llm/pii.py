@@ -161,7 +161,8 @@ def word_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The features are the shape of the word, of the one before and of the one
     after, and whether the word, the one before or the one before that is a
     form of address.  A shape tells the kind of the first character, the
-    number of digits, capitals and signs, and whether there are small letters.
+    number of digits, capitals and hyphens (or else whether there are more than two
+    other signs), and whether there are small letters.
     """
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     kind = _classes()[codes]
@@ -175,7 +176,8 @@ def word_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     packed = np.array([0, 1, 1 << 20, 1 << 40, 0], np.int64)[kind]  # one sum for three counts; a word is below 2^20
     total = np.add.reduceat(packed, own)
     lower, upper, digits = total & 0xFFFFF, total >> 20 & 0xFFFFF, total >> 40
-    signs = np.minimum(length - lower - upper - digits, 3)
+    hyphens, signs = np.add.reduceat((codes == 45).astype(np.int64), own), length - lower - upper - digits
+    signs = np.where(hyphens > 0, np.minimum(hyphens, 2), 3 * (signs > 2))
     shape = (((kind[own].astype(np.int64) * 11 + np.minimum(digits, 10)) * 3 + np.minimum(upper, 2)) * 2 + (lower > 0)) * 4 + signs
     cue = np.zeros(len(starts), np.int64)
     short = np.flatnonzero((length <= 9) & (lower > 0) & (digits == 0))

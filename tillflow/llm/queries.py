@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import langid, packing, pii, quality, simhash, topk, warc
+from tillflow.llm import langid, packing, phrase_dedup, pii, quality, simhash, suffix_dedup, topk, warc
 from tillflow.llm.bpe import ByteBpe
+from tillflow.llm.passages import covered_symbols
 from tillflow.llm.tables import table, text_or_empty
 
 
@@ -90,3 +91,27 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "char_distance", "word_distance",
     )
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that also start earlier."""
+    found = suffix_dedup.repeated_strings(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        covered_symbols(F.col("spans")).alias("n_removed"),
+        F.when(F.col("spans").isNull(), 0).otherwise(F.size("spans")).cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.remaining(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
+
+
+def without_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 20-word windows that also start earlier."""
+    found = phrase_dedup.repeated_phrases(table(spark, folder, "documents").select("doc_id", "text"))
+    found = found.withColumn("left", phrase_dedup.remaining(F.col("text"), F.col("spans")))
+    return found.select(
+        "doc_id",
+        "left.n_words",
+        covered_symbols(F.col("spans")).alias("n_removed"),
+        F.sha2("left.kept", 256).alias("kept_sha256"),
+    )
