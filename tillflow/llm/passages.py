@@ -113,6 +113,16 @@ def repeated_windows(
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "copy", F.coalesce("text", F.lit("")).alias("text"))
 
+    def combined(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        """A batch in which all but the first of equal stretches are already known to be repeated."""
+        anchor, digest, doc_id, copy, place = map(np.concatenate, zip(*held, strict=True))
+        order = np.lexsort((place, copy, doc_id, digest, anchor))
+        anchor, digest, doc_id, copy, place = (x[order] for x in (anchor, digest, doc_id, copy, place))
+        same = np.r_[False, (anchor[1:] == anchor[:-1]) & (digest[1:] == digest[:-1])][: len(anchor)]
+        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+        known = same & ((doc_id != doc_id[head]) | (copy != copy[head]) | (place != place[head]))
+        return _batch("anchor digest doc_id copy place known", anchor, digest, doc_id, copy, place, known)
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
@@ -123,25 +133,27 @@ def repeated_windows(
                     ids = np.full((2, len(start)), [[doc_id.as_py()], [copy.as_py()]], np.int64)
                     held.append((anchor.view(np.int64), digest.view(np.int64), *ids, (start + at) << 8 | windows))
                     size += len(start)
-                if size > 100_000:
-                    yield _batch("anchor digest doc_id copy place", *map(np.concatenate, zip(*held, strict=True)))
+                if size > 200_000:
+                    yield combined(held)
                     held, size = [], 0
             if held:
-                yield _batch("anchor digest doc_id copy place", *map(np.concatenate, zip(*held, strict=True)))
+                yield combined(held)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, BATCH_ROWS):
-            anchor, digest, doc_id, copy, place = (x.to_numpy() for x in table.columns)
+            anchor, digest, doc_id, copy, place, known = (x.to_numpy() for x in table.columns)
             group = np.r_[True, anchor[1:] != anchor[:-1]]
             first = group | np.r_[True, digest[1:] != digest[:-1]]
             head = np.flatnonzero(first)[np.cumsum(first) - 1]
-            again = (doc_id != doc_id[head]) | (copy != copy[head]) | (place != place[head])
+            again = known | (doc_id != doc_id[head]) | (copy != copy[head]) | (place != place[head])
             kinds = np.add.reduceat(first.astype(np.int64), np.flatnonzero(group))[np.cumsum(group) - 1]
             keep = again | (first & (kinds > 1))
             yield _batch("anchor doc_id copy place again", *(x[keep] for x in (anchor, doc_id, copy, place, again)))
 
-    filed = docs.mapInArrow(file, "anchor long, digest long, doc_id long, copy long, place long")
-    ordered = filed.repartition("anchor").sortWithinPartitions("anchor", "digest", "doc_id", "copy", "place")
+    filed = docs.mapInArrow(file, "anchor long, digest long, doc_id long, copy long, place long, known boolean")
+    # What is known to be repeated needs no other row, so it does not pile up where its anchor goes.
+    target = F.when(F.col("known"), F.xxhash64("doc_id", "place")).otherwise(F.col("anchor"))
+    ordered = filed.repartition(target).sortWithinPartitions("anchor", "digest", "doc_id", "copy", "place")
     found = ordered.mapInArrow(sift, "anchor long, doc_id long, copy long, place long, again boolean")
     found = materialize(found, "stretches")
 
