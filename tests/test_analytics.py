@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from datetime import datetime
 
+import pytest
 from rows import docs, feed, obs, payload, sale, ts, user
 
 from tillflow.plans import analytics, users, weather
@@ -85,9 +86,10 @@ def test_regression_matches_a_direct_least_squares_fit(spark):
     assert math.isclose(got.r2, sxy * sxy / (sxx * syy), rel_tol=1e-9)
 
 
-def test_regression_without_spread_gives_nulls(spark):
-    rows = [sale(i, 1, 1, 1, f"{i + 1}.00", "2024-01-01", "f.csv", i + 2, ts(1)) for i in range(5)]
+@pytest.mark.parametrize(("temp", "n"), [(280.0, 5), (293.22, 7)])  # seven times 293.22 has a rounded mean
+def test_regression_without_spread_gives_nulls(spark, temp, n):
+    rows = [sale(i, 1, 1, 1, f"{i + 1}.00", "2024-01-01", "f.csv", i + 2, ts(1)) for i in range(n)]
     current = users.current_users(docs(spark, [user(1, "A")]))
-    snapshot = weather.weather_by_coordinate(obs(spark, [("1.5000", "2.5000", 200, payload(temp=280.0), datetime(2025, 1, 1))]))
+    snapshot = weather.weather_by_coordinate(obs(spark, [("1.5000", "2.5000", 200, payload(temp=temp), datetime(2025, 1, 1))]))
     got = analytics.sales_temperature_regression(feed(spark, rows), current, snapshot).first()
-    assert (got.n, got.slope, got.intercept, got.r2) == (5, None, None, None)
+    assert (got.n, got.slope, got.intercept, got.r2) == (n, None, None, None)

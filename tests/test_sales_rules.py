@@ -6,6 +6,7 @@ from datetime import date
 
 from rows import feed, sale, ts
 
+from tillflow.functions import sale_date
 from tillflow.plans import analytics, reports, sales
 
 
@@ -130,3 +131,9 @@ def test_duplicates_and_redelivered_files(spark):
     assert _rows(sales.redelivered_files(f)) == [("a.csv", 2, 3)]
     summary = dict(_rows(sales.sales_quality_summary(f)))
     assert summary["rows"] == 5 and summary["distinct_lines"] == 4 and summary["repeated_order_ids"] == 1
+
+
+def test_dates_need_four_two_and_two_digits(spark):
+    texts = ["2024-01-05", " 2024-01-05", "-2024-01-01", "+12024-01-01", "2024-1-5", "2023-02-30", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(sale_date("t").alias("d"))
+    assert [str(r.d) for r in df.collect()] == ["2024-01-05", "2024-01-05"] + ["None"] * 5

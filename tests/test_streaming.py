@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
-from datetime import date
+from datetime import date, datetime
 
 from rows import feed, sale, ts
 
@@ -64,8 +64,8 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
 def test_monthly_trend_counts_late_lines_into_closed_months(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/job"
     early = [sale(1, 1, 1, 1, "10.00", "2024-01-10", "a.csv", 2, ts(10))]
-    much_later = [sale(2, 1, 1, 1, "20.00", "2024-06-10", "b.csv", 2, ts(20))]
-    late = [sale(3, 1, 1, 1, "5.00", "2024-01-20", "c.csv", 2, ts(25))]
+    much_later = [sale(2, 1, 1, 1, "20.00", "2024-06-10", "b.csv", 2, datetime(2024, 6, 11))]
+    late = [sale(3, 1, 1, 1, "5.00", "2024-01-20", "c.csv", 2, datetime(2024, 6, 12))]
     for i, rows in enumerate((early, much_later, late)):
         _arrive(spark, landing, rows, 1_000_000_000 + 100 * i)
     job = _run(spark, root, landing, [MonthlyTrend(delay_days=30)])
@@ -84,3 +84,21 @@ def test_compaction_keeps_rows_and_exactly_once(spark, scratch):
     assert len(job.store.state()[1]["kept"]) == 1
     assert sorted(r.order_id for r in job.store.table("kept").collect()) == [1, 2, 3, 4]
     assert dict(tuple(r) for r in CustomerTotals.result(job.store).collect()) == {7: 21.0, 8: 5.0, 9: 3.0}
+
+
+def test_a_line_that_goes_before_a_stored_one_takes_its_place(spark, scratch):
+    # Both files arrive at one time, and the one that sorts second is processed first, before a restart.
+    later = [sale(1, 7, 1, 1, "10.00", "2024-01-05", "b.csv", 2, ts(5)), sale(2, 8, 1, 1, "4.00", "2024-01-06", "b.csv", 3, ts(5))]
+    earlier = [sale(1, 9, 1, 2, "10.00", "2024-02-05", "a.csv", 2, ts(5))]
+    results = []
+    for order in ((later, earlier), (earlier, later)):
+        base = f"{scratch}/{len(results)}"
+        for i, rows in enumerate(order):
+            _arrive(spark, f"{base}/landing", rows, 1_000_000_000 + 100 * i)
+            job = _run(spark, f"{base}/job", f"{base}/landing", [CustomerTotals(), MonthlyTrend()])
+        clean = sorted((r.order_id, r.source_file) for r in job.clean_sales().collect())
+        totals = dict(tuple(r) for r in CustomerTotals.result(job.store).collect())
+        months = {r.month: (r.sales_amount, r.sales) for r in MonthlyTrend.result(job.store).collect()}
+        results.append((clean, totals, months))
+    expected = {date(2024, 1, 1): (4.0, 1), date(2024, 2, 1): (20.0, 1)}
+    assert results[0] == results[1] == ([(1, "a.csv"), (2, "b.csv")], {8: 4.0, 9: 20.0}, expected)

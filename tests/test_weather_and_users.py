@@ -48,7 +48,7 @@ def test_snapshot_takes_the_latest_usable_lookup(spark):
 
 
 def test_lookup_calls_once_per_distinct_coordinate(spark):
-    coords = spark.createDataFrame([("1", "2")] * 50 + [("3", "4")] * 7, "lat string, lng string")
+    coords = spark.createDataFrame([("1", "2")] * 50 + [("3", "4")] * 7 + [(None, "4"), ("3", None)], "lat string, lng string")
 
     def fetch(lat, lng):
         # A stand-in for the weather service, made up for the test.
@@ -106,3 +106,11 @@ def test_missing_weather_list_counts_zero_with_ansi_off(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert got == {"1": 0, "2": None}
+
+
+def test_no_reply_fails_the_others(spark):
+    # Replies made up for the test: a lone surrogate in literal text, one nested far too deeply, and a good one.
+    replies = ["{'weather': [{'main': '\\ud800'}]}", '{"a":' * 50_000 + "1" + "}" * 50_000, payload("Clear")]
+    rows = [(str(i), "1", 200, text, datetime(2025, 1, 1)) for i, text in enumerate(replies)]
+    got = {r.lat: r.main_weather for r in weather.parse_weather_payload(obs(spark, rows)).collect()}
+    assert len(got) == 3 and got["1"] is None and got["2"] == "Clear"

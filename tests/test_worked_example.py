@@ -1,4 +1,4 @@
-"""A four-sale example with hand-computed results for every report.
+"""A five-sale example with hand-computed results for every report.
 
 Names, streets and companies are made up for the test.
 """
@@ -13,24 +13,21 @@ from rows import docs, feed, obs, payload, sale, ts, user
 from tillflow.plans import analytics, enrich, model, reports, users, weather
 
 SALES = [
-    sale(2334, 5, 40, 3, "35.60", "2022-06-21", "s.csv", 2, ts(1)),
-    sale(6228, 8, 13, 7, "36.52", "2023-03-08", "s.csv", 3, ts(1)),
-    sale(7784, 9, 44, 4, "46.56", "2023-04-22", "s.csv", 4, ts(1)),
-    sale(6588, 5, 26, 1, "15.87", "2022-10-23", "s.csv", 5, ts(1)),
+    sale(101, 21, 301, 2, "12.50", "2023-11-04", "s.csv", 2, ts(1)),
+    sale(102, 22, 302, 5, "8.20", "2024-01-17", "s.csv", 3, ts(1)),
+    sale(103, 21, 303, 1, "100.00", "2024-02-02", "s.csv", 4, ts(1)),
+    sale(104, 23, 301, 4, "12.00", "2024-01-30", "s.csv", 5, ts(1)),
+    sale(105, 22, 303, 3, "95.10", "2023-11-21", "s.csv", 6, ts(1)),
 ]
 USERS = [
-    user(5, "Ada Ruiz", lat="-31.8129", lng="62.5342", company=("Orchid Works", "Grow", "plants")),
-    user(8, "Bo Lind", lat="-14.3990", lng="-120.7677", company=("Kestrel Ltd", "Fly", "birds")),
-    user(9, "Cy Moss", lat="24.6463", lng="-168.8889", company=("Basalt Co", "Stone", "rocks"),
-         zipcode="90210-1234"),
+    user(21, "Ada Ruiz", lat="10.2500", lng="20.5000", company=("Orchid Works", "Grow", "plants")),
+    user(22, "Bo Lind", lat="-5.7500", lng="-60.1250", company=("Kestrel Ltd", "Fly", "birds")),
+    user(23, "Cy Moss", lat="48.0000", lng="7.8500", company=("Basalt Co", "Stone", "rocks")),
 ]
 REPLIES = [
-    ("-31.8129", "62.5342", 200, payload("Clouds", temp=293.22, humidity=62, lat=-31.8129, lon=62.5342),
-     datetime(2025, 1, 1)),
-    ("-14.3990", "-120.7677", 200, payload("Clouds", temp=298.97, humidity=72, lat=-14.399, lon=-120.7677),
-     datetime(2025, 1, 1)),
-    ("24.6463", "-168.8889", 200, payload("Clouds", temp=295.24, humidity=78, lat=24.6463, lon=-168.8889),
-     datetime(2025, 1, 1)),
+    ("10.2500", "20.5000", 200, payload("Rain", temp=281.5, humidity=90, lat=10.25, lon=20.5), datetime(2025, 1, 1)),
+    ("-5.7500", "-60.1250", 200, payload("Clear", temp=301.0, humidity=40, lat=-5.75, lon=-60.125), datetime(2025, 1, 1)),
+    ("48.0000", "7.8500", 200, payload("Rain", temp=276.0, humidity=95, lat=48.0, lon=7.85), datetime(2025, 1, 1)),
 ]
 
 
@@ -48,28 +45,26 @@ def _rows(df):
 
 def test_reports(inputs):
     kept, current, snapshot = inputs
-    assert _rows(reports.total_sales_per_customer(kept)) == [(5, 122.67), (8, 255.64), (9, 186.24)]
-    assert _rows(reports.avg_quantity_per_product(kept)) == [(13, 7.0), (26, 1.0), (40, 3.0), (44, 4.0)]
-    trend = _rows(reports.monthly_sales_trend(kept))
-    assert len(trend) == 11
-    amounts = dict(trend)
-    assert amounts[date(2022, 6, 1)] == 106.8 and amounts[date(2022, 10, 1)] == 15.87
-    assert amounts[date(2023, 3, 1)] == 255.64 and amounts[date(2023, 4, 1)] == 186.24
-    assert sum(1 for v in amounts.values() if v == 0) == 7
-    assert _rows(analytics.avg_sales_per_weather(kept, current, snapshot)) == [("Clouds", 141.1375)]
-    assert _rows(reports.top_products(kept)) == [(13, 7)]
-    assert _rows(reports.top_customers(kept)) == [(8, 255.64)]
+    assert _rows(reports.total_sales_per_customer(kept)) == [(21, 125.0), (22, 326.3), (23, 48.0)]
+    assert _rows(reports.avg_quantity_per_product(kept)) == [(301, 3.0), (302, 5.0), (303, 2.0)]
+    assert _rows(reports.monthly_sales_trend(kept)) == [
+        (date(2023, 11, 1), 310.3), (date(2023, 12, 1), 0.0), (date(2024, 1, 1), 89.0), (date(2024, 2, 1), 100.0)
+    ]
+    by_weather = dict(_rows(analytics.avg_sales_per_weather(kept, current, snapshot)))
+    assert by_weather == pytest.approx({"Clear": 163.15, "Rain": 173 / 3})
+    assert _rows(reports.top_products(kept)) == [(301, 6)]
+    assert _rows(reports.top_customers(kept)) == [(22, 326.3)]
 
 
 def test_normalized_tables(inputs):
     kept, current, snapshot = inputs
     assert model.dim_customers(kept, current).count() == 3
-    assert model.dim_products(kept).count() == 4
-    assert model.fact_orders(kept).count() == 4
+    assert model.dim_products(kept).count() == 3
+    assert model.fact_orders(kept).count() == 5
     assert model.dim_companies(kept, current).count() == 3
     records = model.weather_records(kept, current, snapshot).collect()
-    assert len(records) == 4 and {r.main_weather for r in records} == {"Clouds"}
-    # The coordinate text matches the request, not the payload's number.
-    assert {r.latitude for r in records if r.customer_id == 8} == {-14.399}
+    assert sorted(r.main_weather for r in records) == ["Clear", "Clear", "Rain", "Rain", "Rain"]
+    assert {r.latitude for r in records if r.customer_id == 22} == {-5.75}
     flat = {r.order_id: r for r in enrich.enrich_sales(kept, enrich.customer_profiles(current, snapshot)).collect()}
-    assert flat[6228].geo_lat == "-14.3990" and flat[6228].temperature == 298.97
+    # The coordinate text is the one asked for, not the number in the reply.
+    assert flat[102].geo_lat == "-5.7500" and flat[102].temperature == 301.0

@@ -16,6 +16,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # The only accepted date layout of sales lines.
 DATE_FORMAT = "yyyy-MM-dd"
+DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -32,10 +33,12 @@ def strip_space(c: ColumnOrName) -> Column:
 def sale_date(c: ColumnOrName) -> Column:
     """Order date text read strictly as ``yyyy-MM-dd`` after trimming.
 
-    Null, empty, foreign layouts (``31/12/2023``, ``20230105``) and
-    impossible dates (``2023-02-30``) give null instead of failing the job.
+    Null, empty, foreign layouts (``31/12/2023``, ``20230105``), signed years
+    (``-2024-01-01``) and impossible dates (``2023-02-30``) give null instead
+    of failing the job.
     """
-    return F.try_to_date(strip_space(c), DATE_FORMAT)
+    text = strip_space(c)
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, DATE_FORMAT))
 
 
 def amount(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:

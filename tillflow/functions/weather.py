@@ -27,9 +27,15 @@ def _payload_udf():
     import json
 
     def as_json_object(text):
-        """JSON text of a reply that is a JSON or Python-literal dict, else None."""
+        """JSON text of a reply that is a JSON or Python-literal dict, else None.
+
+        Replies nested too deeply to parse count as unreadable.  Characters
+        that are no valid text by themselves stay escaped.
+        """
         try:
             value = json.loads(text)
+        except RecursionError:
+            return None
         except ValueError:
             stripped = text.strip()
             if not stripped.startswith("{"):
@@ -41,8 +47,8 @@ def _payload_udf():
             if not isinstance(value, dict):
                 return None
             try:
-                return json.dumps(value, ensure_ascii=False)
-            except (TypeError, ValueError):
+                return json.dumps(value)
+            except (TypeError, ValueError, RecursionError):
                 return None
         return text if isinstance(value, dict) else None
 

@@ -220,18 +220,27 @@ def sales_temperature_regression(kept: DataFrame, users: DataFrame, snapshot: Da
     per = (
         kept.where(F.col("customer_id").isNotNull() & amount().isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("*").alias("n"), F.sum(amount()).alias("sy"), F.sum(amount() * amount()).alias("syy"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(amount()).alias("sy"),
+            F.sum(amount() * amount()).alias("syy"),
+            F.min(amount()).alias("low"),
+            F.max(amount()).alias("high"),
+        )
         .join(customer_weather(users, snapshot).where(F.col("temperature").isNotNull()), "customer_id")
-        .select("n", F.col("temperature").alias("x"), money_to_double("sy").alias("sy"), F.col("syy").cast("double"))
+        .select("n", F.col("temperature").alias("x"), money_to_double("sy").alias("sy"), F.col("syy").cast("double"), "low", "high")
     )
     # One row per customer, read by both passes: materialize it once.
     checkpoint_root(kept.sparkSession)
     per = per.checkpoint(eager=True)
-    head = per.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("x")).alias("sx"), F.sum("sy").alias("sy")).first()
+    head = per.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("x")).alias("sx"), F.sum("sy").alias("sy"),
+                   F.min("x").alias("coldest"), F.max("x").alias("warmest"),
+                   F.min("low").alias("low"), F.max("high").alias("high")).first()
     n = int(head["n"] or 0)
     spark = kept.sparkSession
     schema = "n bigint, slope double, intercept double, r2 double"
-    if n < 2:
+    # Told by the values themselves: sums around a rounded mean are not exactly zero.
+    if n < 2 or head["coldest"] == head["warmest"]:
         return spark.createDataFrame([(n, None, None, None)], schema)
     mx, my = head["sx"] / n, head["sy"] / n
     dx = F.col("x") - F.lit(mx)
@@ -242,7 +251,7 @@ def sales_temperature_regression(kept: DataFrame, users: DataFrame, snapshot: Da
     )
     slope = F.col("sxy") / F.col("sxx")
     fit = F.col("sxx") > 0
-    r2 = F.when(F.col("syy") <= 0, F.lit(1.0)).otherwise(F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
+    r2 = F.when(F.lit(head["low"] == head["high"]) | (F.col("syy") <= 0), F.lit(1.0)).otherwise(F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
     return sums.select(
         F.lit(n).cast("bigint").alias("n"),
         F.when(fit, slope).alias("slope"),

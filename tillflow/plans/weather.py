@@ -100,18 +100,17 @@ def weather_snapshot_build(kept: DataFrame, users: DataFrame, obs: DataFrame) ->
 Fetch = Callable[[str, str], tuple[int, str | None]]
 
 
-def lookup_weather(coordinates: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
+def lookup_weather(coordinates: DataFrame, fetch: Fetch, partitions: int = 8) -> DataFrame:
     """Call a weather service once per distinct coordinate, in parallel tasks.
 
-    ``fetch(lat, lng)`` returns ``(status, reply text)``.  The coordinates
-    are de-duplicated first and spread over ``partitions`` tasks, which
+    ``fetch(lat, lng)`` returns ``(status, reply text)``.  Null coordinates
+    are never asked for.  The others are de-duplicated first and spread over ``partitions`` tasks, which
     bounds the number of concurrent requests.  The result has the shape of
     saved lookups, so it can be written and then read like them; write it
     before reuse, since every action would otherwise call the service again.
     """
-    coords = coordinates.select("lat", "lng").distinct()
-    if partitions:
-        coords = coords.repartition(partitions)
+    known = coordinates.where("lat IS NOT NULL AND lng IS NOT NULL")
+    coords = known.select("lat", "lng").distinct().repartition(partitions)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

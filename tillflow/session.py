@@ -2,8 +2,8 @@
 
 The work area is where jobs write the tables they publish and where
 lineage is cut.  It lives under the folder the cluster names in
-``spark.checkpoint.dir``; a session without one gets a folder under the
-SQL warehouse directory instead.
+``spark.checkpoint.dir``.  Only a local session may go without: it gets a
+folder under the SQL warehouse directory.
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

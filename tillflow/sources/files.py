@@ -51,15 +51,14 @@ def _number_lines(raw: DataFrame, first_line: int) -> DataFrame:
     Rows keep their order inside a split and ``monotonically_increasing_id``
     counts up within it, so a row's line is the rows of earlier splits of
     its file plus its place in its own split.  The per-split table has one
-    row per input split, a size fixed by the file listing and not by the
-    data, so broadcasting it is safe.
+    row per input split; Spark decides by its size how to join it.
     """
     per_split = raw.groupBy("source_file", "_block").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select(
         "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["source_file", "_block"]).withColumn(
+    return raw.join(offsets, ["source_file", "_block"]).withColumn(
         "line_no", F.col("_offset") + F.col("_pos") - F.col("_first") + first_line
     )
 

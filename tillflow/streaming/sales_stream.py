@@ -7,10 +7,13 @@ The first line of each order id is kept by a stateful streaming
 aggregate: per order id the state store holds the smallest line by file
 position ``(ingested_at, source_file, line_no)``, together with the
 timestamp of the micro-batch in which that line arrived.  In update mode
-each micro-batch emits only the order ids it touched; an order id is new
-exactly when its first line carries the current batch's timestamp.  A
-later line for a stored order id, or a copy of a line from a file
-delivered again, never changes the stored first line, so it is ignored.
+each micro-batch emits only the order ids it touched; a first line is new
+exactly when it carries the current batch's timestamp.  A later line for a
+stored order id, or a copy of a line from a file delivered again, never
+changes the stored first line, so it is ignored.  Should a line that goes
+before the stored one arrive late, it takes that one's place: the stored
+sale is withdrawn from every table before the right one is added, so the
+tables hold what a batch job over all files would give.
 The work per batch is proportional to the batch, not to the history; the
 state lives in the checkpoint (use the RocksDB state store provider for
 large state).
@@ -45,9 +48,11 @@ from pyspark.sql.types import (
 
 from tillflow import schemas
 from tillflow.functions import amount, month_start, sale_date
+from tillflow.functions.columns import utc_date
 from tillflow.plans import enrich, sales
 from tillflow.plans.sales import FILE_ORDER
 from tillflow.plans.weather import buyer_coordinates
+from tillflow.session import work_area
 from tillflow.tables import TableSet
 
 SUM = DecimalType(38, 2)
@@ -65,13 +70,16 @@ def first_lines(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per order id, its first line so far and when it was last touched.
 
     ``first`` is the smallest line by file position with ``seen_at``, the
-    timestamp of the micro-batch it arrived in; ``touched`` is the latest
-    micro-batch timestamp among the order id's lines.
+    timestamp of the micro-batch it arrived in; ``known_since`` and
+    ``touched`` are the earliest and latest micro-batch timestamps among the
+    order id's lines.
     """
     others = [c for c in schemas.SALES_FEED.fieldNames() if c not in FILE_ORDER and c != "order_id"]
     marked = stream.withColumn("seen_at", F.current_timestamp())
     return marked.groupBy("order_id").agg(
-        F.min(F.struct(*FILE_ORDER, *others, "seen_at")).alias("first"), F.max("seen_at").alias("touched")
+        F.min(F.struct(*FILE_ORDER, *others, "seen_at")).alias("first"),
+        F.min("seen_at").alias("known_since"),
+        F.max("seen_at").alias("touched"),
     )
 
 
@@ -85,16 +93,30 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
+def without(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Stored rows whose order id is not withdrawn."""
+    return stored.join(withdrawn.select("order_id"), "order_id", "left_anti").select(stored.columns)
+
+
 class Consumer:
     """A part of the stream job that keeps its own tables up to date from newly kept lines."""
 
     tables: dict[str, StructType] = {}
 
-    def apply(self, store: TableSet, kept: DataFrame) -> Staged:
-        """Stage this batch's changes; returns ``(appended, replaced)`` folders by table."""
+    def apply(self, store: TableSet, kept: DataFrame, withdrawn: DataFrame | None = None) -> Staged:
+        """Stage this batch's changes; returns ``(appended, replaced)`` folders by table.
+
+        ``withdrawn`` holds lines kept earlier that no longer count, if there are any.
+        """
         raise NotImplementedError
 
 
+def signed(kept: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
+    """Lines to count (``sign`` 1) and to take back (-1)."""
+    kept = kept.withColumn("sign", F.lit(1))
+    return kept if withdrawn is None else kept.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
+
+
 class CustomerTotals(Consumer):
     """Per-customer exact sales totals, counting each order id once."""
 
@@ -104,11 +126,15 @@ class CustomerTotals(Consumer):
         )
     }
 
-    def apply(self, store: TableSet, kept: DataFrame) -> Staged:
+    def apply(self, store: TableSet, kept: DataFrame, withdrawn: DataFrame | None = None) -> Staged:
         batch = (
-            kept.where(F.col("customer_id").isNotNull())
+            signed(kept, withdrawn)
+            .where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
-            .agg(F.coalesce(F.sum(amount()), F.lit(0)).cast(SUM).alias("b_revenue"), F.count("*").alias("b_sales"))
+            .agg(
+                F.coalesce(F.sum(amount() * F.col("sign")), F.lit(0)).cast(SUM).alias("b_revenue"),
+                F.sum("sign").alias("b_sales"),
+            )
         )
         stored = store.table("customer_totals")
         merged = stored.join(batch, "customer_id", "full_outer").select(
@@ -117,7 +143,7 @@ class CustomerTotals(Consumer):
             .cast(SUM)
             .alias("revenue"),
             (F.coalesce("sales", F.lit(0)) + F.coalesce("b_sales", F.lit(0))).alias("sales"),
-        )
+        ).where("sales > 0")
         return {}, {"customer_totals": store.stage("customer_totals", merged)}
 
     @staticmethod
@@ -132,8 +158,10 @@ class EnrichedSales(Consumer):
         self.profiles = profiles
         self.tables = {"enriched": enrich.ENRICHED_SCHEMA}
 
-    def apply(self, store: TableSet, kept: DataFrame) -> Staged:
+    def apply(self, store: TableSet, kept: DataFrame, withdrawn: DataFrame | None = None) -> Staged:
         rows = enrich.enrich_sales(kept, self.profiles).select(*enrich.ENRICHED_SCHEMA.fieldNames())
+        if withdrawn is not None:
+            return {}, {"enriched": store.stage("enriched", without(store.table("enriched"), withdrawn).union(rows))}
         return {"enriched": store.stage("enriched", rows)}, {}
 
     @staticmethod
@@ -173,7 +201,7 @@ class WeatherLookup(Consumer):
         self.lookup = lookup
         self.tables = {"looked_up": self.COORDS, "snapshot": self.SNAPSHOT}
 
-    def apply(self, store: TableSet, kept: DataFrame) -> Staged:
+    def apply(self, store: TableSet, kept: DataFrame, withdrawn: DataFrame | None = None) -> Staged:
         fresh = buyer_coordinates(kept, self.users).join(store.table("looked_up"), ["lat", "lng"], "left_anti")
         asked = store.stage("looked_up", fresh)
         coords = store.spark.read.schema(self.COORDS).parquet(asked)
@@ -205,21 +233,30 @@ class MonthlyTrend(Consumer):
         ]
     )
     WATERMARK = StructType([StructField("watermark", DateType())])
+    # Order ids counted as late, to take a withdrawn sale back from where it was counted.
+    LATE = StructType([StructField("order_id", LongType())])
 
     def __init__(self, delay_days: int = 45):
         self.delay_days = delay_days
-        self.tables = {"monthly": self.MONTHLY, "watermark": self.WATERMARK}
+        self.tables = {"monthly": self.MONTHLY, "watermark": self.WATERMARK, "late_orders": self.LATE}
 
-    def apply(self, store: TableSet, kept: DataFrame) -> Staged:
+    def apply(self, store: TableSet, kept: DataFrame, withdrawn: DataFrame | None = None) -> Staged:
         old = store.table("watermark").agg(F.max("watermark")).first()[0]
         dated = kept.withColumn("sale_date", sale_date("order_date")).where(F.col("sale_date").isNotNull())
         closed_before = F.lit(old).cast("date")
         late = F.last_day("sale_date") < closed_before if old is not None else F.lit(False)
-        batch = dated.groupBy(month_start("sale_date").alias("month")).agg(
-            F.coalesce(F.sum(F.when(~late, amount())), F.lit(0)).cast(SUM).alias("b_on_time"),
-            F.coalesce(F.sum(F.when(late, amount())), F.lit(0)).cast(SUM).alias("b_late"),
-            F.count("*").alias("b_sales"),
-            F.count_if(late).alias("b_late_lines"),
+        dated = dated.withColumn("late", late)
+        back = None
+        if withdrawn is not None:
+            before = store.table("late_orders").distinct().withColumn("late", F.lit(True))
+            back = withdrawn.withColumn("sale_date", sale_date("order_date")).where(F.col("sale_date").isNotNull())
+            back = back.join(before, "order_id", "left").withColumn("late", F.coalesce("late", F.lit(False)))
+        value = amount() * F.col("sign")
+        batch = signed(dated, back).groupBy(month_start("sale_date").alias("month")).agg(
+            F.coalesce(F.sum(F.when(~F.col("late"), value)), F.lit(0)).cast(SUM).alias("b_on_time"),
+            F.coalesce(F.sum(F.when(F.col("late"), value)), F.lit(0)).cast(SUM).alias("b_late"),
+            F.sum("sign").alias("b_sales"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("sign"))), F.lit(0)).alias("b_late_lines"),
         )
         zero = F.lit(0).cast(SUM)
         merged = store.table("monthly").join(batch, "month", "full_outer").select(
@@ -228,11 +265,18 @@ class MonthlyTrend(Consumer):
             (F.coalesce("late_amount", zero) + F.coalesce("b_late", zero)).cast(SUM).alias("late_amount"),
             (F.coalesce("sales", F.lit(0)) + F.coalesce("b_sales", F.lit(0))).alias("sales"),
             (F.coalesce("late_lines", F.lit(0)) + F.coalesce("b_late_lines", F.lit(0))).alias("late_lines"),
-        )
-        newest = dated.agg(F.date_sub(F.max("sale_date"), self.delay_days)).first()[0]
+        ).where("sales > 0")
+        # A mistyped date in the future must not close every month before it.
+        arrived = F.least("sale_date", utc_date("ingested_at"))
+        newest = dated.agg(F.date_sub(F.max(arrived), self.delay_days)).first()[0]
         candidates = [d for d in (old, newest) if d is not None]
         mark = store.spark.createDataFrame([(max(candidates) if candidates else None,)], self.WATERMARK)
-        return {}, {"monthly": store.stage("monthly", merged), "watermark": store.stage("watermark", mark)}
+        lates = dated.where("late").select("order_id")
+        if back is not None:
+            lates = without(store.table("late_orders"), withdrawn).union(lates)
+        staged = {"late_orders": store.stage("late_orders", lates)}
+        replaced = {"monthly": store.stage("monthly", merged), "watermark": store.stage("watermark", mark)}
+        return (staged, replaced) if back is None else ({}, replaced | staged)
 
     @staticmethod
     def result(store: TableSet) -> DataFrame:
@@ -276,38 +320,53 @@ class SalesStream:
         self.checkpoint = f"{self.root}/checkpoint"
         self._last_batch_time = None
 
-    def new_first_lines(self, touched: DataFrame) -> DataFrame:
-        """The first lines that arrived in this micro-batch, from the emitted aggregate rows."""
+    def new_first_lines(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The first lines that arrived in this micro-batch, from the emitted aggregate rows.
+
+        Also returns the ids of those whose order id had another first line before.
+        """
         batch_time = touched.agg(F.max("touched")).first()[0]
         fresh = touched.where(F.col("first.seen_at") == F.col("touched")).select(
             "order_id", *[F.col(f"first.{c}").alias(c) for c in schemas.SALES_FEED.fieldNames() if c != "order_id"]
         )
+        changed = touched.where("first.seen_at = touched AND known_since < touched").select("order_id")
         if self._last_batch_time is not None and batch_time is not None and batch_time <= self._last_batch_time:
             # Two micro-batches with one timestamp cannot be told apart by the
-            # marker; fall back to the stored order ids for this batch.
-            fresh = fresh.join(self.store.table("kept").select("order_id"), "order_id", "left_anti")
+            # marker; compare with the stored lines for this batch.
+            stored = self.store.table("kept").select("order_id", F.struct(*FILE_ORDER).alias("stored"))
+            fresh = fresh.join(stored, "order_id", "left").where(~F.struct(*FILE_ORDER).eqNullSafe(F.col("stored")))
+            changed = fresh.where("stored IS NOT NULL").select("order_id")
         if batch_time is not None:
             self._last_batch_time = batch_time
-        return fresh.select(*schemas.SALES_FEED.fieldNames())
+        return fresh.select(*schemas.SALES_FEED.fieldNames()), changed
 
     def process(self, touched: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of emitted first lines (the ``foreachBatch`` function)."""
         last = self.store.last_tag()
         if last is not None and batch_id <= last:
             return
+        # Written once and read back: every run of the batch's plan would update the state again.
+        path = work_area(self.spark, "stream-batch")
+        touched.write.parquet(path)
+        touched = self.spark.read.schema(touched.schema).parquet(path)
         store = self.store
-        kept_path = store.stage("kept", self.new_first_lines(touched))
+        fresh, changed = self.new_first_lines(touched)
+        kept_path = store.stage("kept", fresh)
         kept = self.spark.read.schema(schemas.SALES_FEED).parquet(kept_path)
         clean, quarantine = sales.split_by_date(kept)
-        appended = {
-            "kept": kept_path,
-            "sales": store.stage("sales", clean),
-            "quarantine": store.stage("quarantine", quarantine),
-            "files": store.stage("files", kept.select("source_file").distinct()),
-        }
+        new = {"kept": kept, "sales": clean, "quarantine": quarantine}
+        appended = {"files": store.stage("files", kept.select("source_file").distinct())}
         replaced: dict[str, str] = {}
+        withdrawn = None
+        if changed.isEmpty():
+            appended |= {"kept": kept_path} | {name: store.stage(name, new[name]) for name in ("sales", "quarantine")}
+        else:
+            withdrawn = store.table("kept").join(changed, "order_id", "left_semi")
+            for name, rows in new.items():
+                stored = without(store.table(name), withdrawn)
+                replaced[name] = store.stage(name, stored.unionByName(rows))
         for consumer in self.consumers:
-            more_appended, more_replaced = consumer.apply(store, kept)
+            more_appended, more_replaced = consumer.apply(store, kept, withdrawn)
             appended.update(more_appended)
             replaced.update(more_replaced)
         store.publish(appended=appended, replaced=replaced, tag=batch_id)
