@@ -37,7 +37,7 @@ from pyspark.sql.types import StructType
 from tillflow.llm.tables import materialize
 
 CAPACITY = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 # Up to U+017F a text is its own NFC form and lower-cases letter by letter
 # (U+0130 apart), and the letters are those listed in the second pattern.
@@ -72,6 +72,10 @@ class WordTokenizer:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def forget(self) -> None:
+        """Free the words learned so far."""
+        self._known.clear()
+
     def _learn(self, words: list[str]) -> None:
         ids = self._ids(" ".join(words))
         ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
@@ -82,7 +86,7 @@ class WordTokenizer:
         """The ids of whole texts as little-endian unsigned 32-bit integers."""
         split = [_WORDS.findall(text.lower()) if _PLAIN.fullmatch(text) else None for text in texts]
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+            self.forget()
         known = self._known
         if new := [word for word in set().union(*filter(None, split)) if word not in known]:
             self._learn(new)
@@ -132,6 +136,7 @@ def token_pieces(
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names
                 )
+        tokenizer.forget()  # the worker process lives on
 
     if keep_ids:
         schema += ", ids binary"

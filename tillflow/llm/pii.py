@@ -300,6 +300,12 @@ def model_spans(text: str, weights: np.ndarray, moves: np.ndarray) -> list[tuple
     return sorted(spans, key=lambda span: (MODEL_KINDS.index(span[0]), span[1]))
 
 
+def find_spans(text: str, weights: np.ndarray, moves: np.ndarray) -> list[dict]:
+    """Spans of both sorts, those with a pattern first."""
+    spans = pattern_spans(text) + model_spans(text, weights, moves)
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
+
+
 def personal_data(text: Column, labelled: list[str] = LABELLED) -> Column:
     """All spans of personal data in a text column: array<struct<kind, start, end>>.
 
@@ -309,11 +315,7 @@ def personal_data(text: Column, labelled: list[str] = LABELLED) -> Column:
 
     @arrow_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for value in texts:
-            plain = value.as_py() or ""
-            spans = pattern_spans(plain) + model_spans(plain, weights, moves)
-            found.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])
+        found = [find_spans(value.as_py() or "", weights, moves) for value in texts]
         kinds = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array(found, pa.list_(kinds))
 
@@ -330,15 +332,19 @@ def redact(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[last:]])
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """A text column without the spans that ``personal_data`` found in it; null stays null."""
+def redacted(text: Column, labelled: list[str] = LABELLED) -> Column:
+    """A text column with its personal data replaced by the kind in brackets; null stays null."""
+    weights, moves = train(labelled)
 
     @arrow_udf("string")
-    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), found.to_pylist(), strict=True)
-        return pa.array([redact(text, spans or []) if text else text for text, spans in rows], pa.string())
+    def replace(texts: pa.Array) -> pa.Array:
+        out = []
+        for value in texts:
+            plain = value.as_py()
+            out.append(redact(plain, find_spans(plain, weights, moves)) if plain else plain)
+        return pa.array(out, pa.string())
 
-    return replace(text, spans)
+    return replace(text)
 
 
 def span_list(spans: Column) -> Column:
