@@ -29,8 +29,8 @@ from pyspark.sql.functions import arrow_udf
 from tillflow.llm.tables import materialize
 
 CHUNK = 1 << 21
-BATCH_ROWS = 500_000
-BATCH_SYMBOLS = 1 << 20
+BATCH_ROWS = 200_000
+BATCH_SYMBOLS = 1 << 18
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPANS = "array<struct<start: long, stop: long>>"
 
@@ -176,8 +176,10 @@ def repeated_windows(
             row = np.repeat(np.arange(len(place)), windows)
             start = (place >> 8)[row] + np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             order = np.lexsort((start, copy[row], doc_id[row], same))
-            again = order[1:][same[order[1:]] == same[order[:-1]]]
-            again.sort()
+            new = np.r_[True, same[order[1:]] != same[order[:-1]]]
+            head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            other = (start[order] != start[head]) | (copy[row[order]] != copy[row[head]]) | (doc_id[row[order]] != doc_id[row[head]])
+            again = np.sort(order[other])
             row, start = row[again], start[again]
             new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)]) if len(row) else row
             size = np.diff(np.r_[new, len(row)])
@@ -213,10 +215,10 @@ def with_copy(docs: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """All rows and columns of ``docs`` with ``spans``, null where nothing repeats."""
+    """All rows and columns of ``docs`` with ``repeated_spans``, null where nothing repeats."""
     keyed = with_copy(docs.select("doc_id", "text", F.struct("*").alias("row")))
     joined = keyed.join(find(keyed.select("doc_id", "text", "copy")), ["doc_id", "copy"], "left")
-    return joined.select("row.*", "spans")
+    return joined.select("row.*", F.col("spans").alias("repeated_spans"))
 
 
 def covered_symbols(spans: Column) -> Column:

@@ -61,7 +61,7 @@ def equal_windows(pieces: list[bytes], windows: np.ndarray, length: int = WORDS)
 
 
 def repeated_phrases(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``text`` and others) with ``spans`` of repeated words."""
+    """The rows of ``docs`` (``doc_id``, ``text`` and others) with ``repeated_spans`` of repeated words."""
     return with_spans(docs, lambda keyed: repeated_windows(keyed, WORDS, GRAM, _hashes, _cut, equal_windows))
 
 

@@ -99,19 +99,19 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        covered_symbols(F.col("spans")).alias("n_removed"),
-        F.when(F.col("spans").isNull(), 0).otherwise(F.size("spans")).cast("long").alias("n_spans"),
-        F.sha2(suffix_dedup.remaining(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        covered_symbols(F.col("repeated_spans")).alias("n_removed"),
+        F.when(F.col("repeated_spans").isNull(), 0).otherwise(F.size("repeated_spans")).cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.remaining(F.col("text"), F.col("repeated_spans")), 256).alias("kept_sha256"),
     )
 
 
 def without_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 20-word windows that also start earlier."""
     found = phrase_dedup.repeated_phrases(table(spark, folder, "documents").select("doc_id", "text"))
-    found = found.withColumn("left", phrase_dedup.remaining(F.col("text"), F.col("spans")))
+    found = found.withColumn("left", phrase_dedup.remaining(F.col("text"), F.col("repeated_spans")))
     return found.select(
         "doc_id",
         "left.n_words",
-        covered_symbols(F.col("spans")).alias("n_removed"),
+        covered_symbols(F.col("repeated_spans")).alias("n_removed"),
         F.sha2("left.kept", 256).alias("kept_sha256"),
     )

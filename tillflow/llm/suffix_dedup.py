@@ -86,8 +86,8 @@ def equal_windows(pieces: list[bytes], windows: np.ndarray, length: int = LENGTH
     order = order[number[order] >= 0]
     view = np.lib.stride_tricks.sliding_window_view(text, length)
     new = np.ones(len(order), bool)
-    for at in range(1, len(order), 1 << 17):
-        part = order[at - 1 : at + (1 << 17)]
+    for at in range(1, len(order), 1 << 15):
+        part = order[at - 1 : at + (1 << 15)]
         new[at : at + len(part) - 1] = (view[part[1:]] != view[part[:-1]]).any(1)
     same = np.empty(len(order), np.int64)
     same[number[order]] = np.cumsum(new)
@@ -100,7 +100,7 @@ def _cut(text: str, places: list[tuple[int, int]]) -> list[bytes]:
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``text`` and others) with ``spans`` of repeated bytes."""
+    """The rows of ``docs`` (``doc_id``, ``text`` and others) with ``repeated_spans`` of repeated bytes."""
     hashes = lambda text: _BYTES[np.frombuffer(text.encode(), np.uint8)]
     return with_spans(docs, lambda keyed: repeated_windows(keyed, LENGTH, GRAM, hashes, _cut, equal_windows))
 
