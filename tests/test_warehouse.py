@@ -5,9 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow import jobs, schemas
-from tillflow.plans import pipeline, warehouse
+from tillflow.plans import export, model, pipeline, users, warehouse, weather
 from tillflow.plans.warehouse import LoadError, Warehouse
 
 
@@ -98,6 +99,30 @@ def test_whole_run_is_restart_safe(spark, data_root):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_whole_run_leaves_the_extract_and_five_reports(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    feed, docs, obs = (jobs.read_sales_feed(spark, folder), jobs.read_user_docs(spark, folder),
+                       jobs.read_weather_obs(spark, folder))
+    run = pipeline.run_load(spark, feed, docs, obs, Warehouse(spark, f"{scratch}/wh"), f"{scratch}/run")
+    kept = spark.read.parquet(run.clean_sales).withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd"))
+    assert export.read_csv(spark, run.extract, export.EXTRACT_SCHEMA).count() == kept.count() > 0
+    expected = export.report_tables(kept, users.current_users(docs), weather.weather_by_coordinate(obs))
+    for name in export.FILE_REPORTS:
+        found = export.read_csv(spark, f"{run.reports}/{name}", expected[name].schema)
+        assert _sorted(found) == _sorted(expected[name]) != [], name
+
+
+def test_customer_candidates_split_by_stored_company(spark):
+    names = [c for c in model.CUSTOMER_COLUMNS if c != "customer_id"]
+    schema = "customer_id bigint, " + ", ".join(f"{c} string" for c in names)
+    row = lambda i, company: (i, f"n{i}", *[None] * 8, "1.5", "x", company)
+    customers = spark.createDataFrame([row(1, "a"), row(2, "A"), row(3, None)], schema)
+    companies = spark.createDataFrame([(7, "a", None, None), (4, "a", "p", None), (5, None, None, None)], schemas.COMPANIES)
+    accepted, rejected = warehouse.accepted_and_rejected(warehouse.customer_candidates(customers, companies))
+    assert [(r.customer_id, r.company_id, r.geo_lat, r.geo_lng) for r in accepted.collect()] == [(1, 4, 1.5, None)]
+    assert sorted(tuple(r) for r in rejected.collect()) == [(2, "A"), (3, None)]
+
+
 def test_snapshots_keep_the_state_and_the_last_tag(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     wh.create()

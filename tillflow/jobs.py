@@ -468,10 +468,11 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_warehouse(spark, folder, "load_customers")
     customers = model.dim_customers(_kept(spark, folder), _users(spark, folder))
     companies = read_stored_table(spark, folder, "wh_companies")
-    rows = warehouse.customer_rows(customers, model.resolve_company_id(customers, companies))
+    warehouse.customer_candidates(customers, companies).write.parquet(f"{wh.root}/_customer_candidates")
+    rows, rejected = warehouse.accepted_and_rejected(spark.read.parquet(f"{wh.root}/_customer_candidates"))
     warehouse.check_keys(rows, "customer_id", "Customers", not_null=("name",))
-    model.customers_without_company(customers, companies).write.parquet(f"{wh.root}/_rejected_customers")
-    staged = wh.stage("Customers", rows.select(*schemas.CUSTOMERS.fieldNames()))
+    rejected.write.parquet(f"{wh.root}/_rejected_customers")
+    staged = wh.stage("Customers", rows)
     wh.publish(appended={"Customers": staged})
     return wh.table("Customers")
 

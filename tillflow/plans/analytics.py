@@ -181,7 +181,12 @@ def avg_sales_per_weather(kept: DataFrame, users: DataFrame, snapshot: DataFrame
     The mean is the exact decimal sum divided by the number of non-null
     amounts, as double.  The condition is a snapshot, not the sale day's.
     """
-    joined = _per_customer(kept).join(customer_weather(users, snapshot), "customer_id")
+    return mean_amount_per_weather(_per_customer(kept), users, snapshot)
+
+
+def mean_amount_per_weather(per_customer: DataFrame, users: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """``avg_sales_per_weather`` from each customer's ``revenue`` and number of ``amounts``."""
+    joined = per_customer.join(customer_weather(users, snapshot), "customer_id")
     grouped = joined.where(F.col("main_weather").isNotNull()).groupBy("main_weather")
     return grouped.agg(_mean_amount().alias("sales_amount"))
 
