@@ -6,6 +6,7 @@ from datetime import datetime
 
 from rows import docs, feed, obs, payload, sale, ts, user
 
+from tillflow import jobs
 from tillflow.plans import enrich, users, weather
 
 
@@ -114,3 +115,15 @@ def test_no_reply_fails_the_others(spark):
     rows = [(str(i), "1", 200, text, datetime(2025, 1, 1)) for i, text in enumerate(replies)]
     got = {r.lat: r.main_weather for r in weather.parse_weather_payload(obs(spark, rows)).collect()}
     assert len(got) == 3 and got["1"] is None and got["2"] == "Clear"
+
+
+def test_history_job_merges_into_the_version_before(spark, scratch):
+    old = [user(1, "Ann", fetched=ts(1)), user(2, "Bo", fetched=ts(1), line=2)]
+    new = [user(1, "Ann B", fetched=ts(5), source="users-2.jsonl")]
+    for name, rows in (("first", old), ("second", new)):
+        docs(spark, rows).write.parquet(f"{scratch}/{name}/user_docs.parquet")
+    jobs.customer_scd_history(spark, f"{scratch}/first", out=f"{scratch}/v1")
+    merged = jobs.customer_scd_history(spark, f"{scratch}/second", stored=f"{scratch}/v1", out=f"{scratch}/v2")
+    got = sorted((r.id, r.version, r.name, r.is_current) for r in merged.collect())
+    assert got == [(1, 1, "Ann", False), (1, 2, "Ann B", True), (2, 1, "Bo", True)]
+    assert spark.read.parquet(f"{scratch}/v1").count() == 2

@@ -337,13 +337,18 @@ def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sales")
 
 
-def customer_scd_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer history with validity intervals, merged into a new stored history version."""
-    run = work_area(spark, "customer_scd_history")
-    stored_path = f"{run}/history/v1"
-    merged = users.customer_history(read_user_docs(spark, folder), stored=None)
-    merged.write.parquet(stored_path)
-    return spark.read.parquet(stored_path).select(*users.HISTORY_COLUMNS)
+def customer_scd_history(
+    spark: SparkSession, folder: str, stored: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Customer history with validity intervals, written as a new version of the stored history.
+
+    ``stored`` is the folder of the version before, if there is one; the new
+    version goes to the new folder ``out``, and the one before stays as it is.
+    """
+    out = out or f"{work_area(spark, 'customer_scd_history')}/history"
+    before = spark.read.parquet(stored) if stored else None
+    users.customer_history(read_user_docs(spark, folder), before).write.parquet(out)
+    return spark.read.parquet(out).select(*users.HISTORY_COLUMNS)
 
 
 def normalize_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,12 +410,12 @@ def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return export.report_bundle(kept, _users(spark, folder), _snapshot(spark, folder))
 
 
-def report_files_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the five report CSV folders and return their row counts."""
-    out = work_area(spark, "report_files_export")
-    kept = _report_input(spark, folder, out)
+def report_files_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the five report CSV folders into the new folder ``out`` and return their row counts."""
+    run = work_area(spark, "report_files_export")
+    kept = _report_input(spark, folder, run)
     tables = export.report_tables(kept, _users(spark, folder), _snapshot(spark, folder))
-    return export.export_report_files(spark, tables, f"{out}/reports", mode="overwrite")
+    return export.export_report_files(spark, tables, out or f"{run}/reports")
 
 
 # Stored warehouse tables.

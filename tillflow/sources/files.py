@@ -85,11 +85,14 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return _number_lines(raw, 2).select(*schemas.SALES_FEED.fieldNames())
 
 
-def read_users_json(spark: SparkSession, path: str) -> DataFrame:
-    """Saved user-directory responses in JSON Lines, one document per line.
+def read_users_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
+    """Saved user-directory responses: JSON Lines, or with ``arrays`` one JSON array per file.
 
     ``source_file`` is the response file, ``fetched_at`` its modification
-    time, and ``line_no`` the 1-based line.
+    time, and ``line_no`` the 1-based place of the document in it.  An array
+    may run over any number of lines, and its file is read by one task.
+    Unreadable JSON fails the read rather than giving empty documents.
     """
-    raw = _with_provenance(spark.read.schema(schemas.USER).json(path), schemas.USER.fieldNames(), "fetched_at")
+    reader = spark.read.schema(schemas.USER).option("mode", "FAILFAST").option("multiLine", arrays)
+    raw = _with_provenance(reader.json(path), schemas.USER.fieldNames(), "fetched_at")
     return _number_lines(raw, 1).select(*schemas.USER_DOCS.fieldNames())
