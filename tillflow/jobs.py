@@ -355,31 +355,33 @@ def normalize_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write customers, products, orders, companies and weather records; return their sizes.
 
     One enrichment of the kept sales (sale plus current user document and
-    weather snapshot) is written once; the five tables are cut from it.
+    weather snapshot) is written once; the five tables are cut from it
+    without another join.  Customers and companies share a table of buyers,
+    so the enriched sales are read four times.
     """
     run = work_area(spark, "normalize_tables")
-    kept = _kept(spark, folder)
-    enrich.enrich(kept, _profiles(spark, folder)).write.parquet(f"{run}/enriched")
-    shared = spark.read.parquet(f"{run}/enriched")
-    sale_cols = schemas.SALES_FEED.fieldNames()
-    shared_sales = shared.select(*sale_cols)
-    shared_users = (
-        shared.where(F.col("user_data").isNotNull()).select("user_data.*").dropDuplicates(["id"])
-    )
-    shared_snapshot = (
-        shared.where(F.col("weather").isNotNull()).select("weather.*").dropDuplicates(["lat", "lng"])
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    enriched = stored("enriched", enrich.enrich(_kept(spark, folder), _profiles(spark, folder)))
+    buyers = stored("buyers", model.known_buyers(enriched))
+    company = F.col("user_data.company")
+    employed = buyers.where(company.getField("name").isNotNull()).select(
+        "first", company.getField("name").alias("name"), company.getField("catchPhrase").alias("catch_phrase"), company.getField("bs").alias("bs")
     )
+    with_weather = enriched.where(F.col("weather").isNotNull()).select("customer_id", "order_date", "weather.*")
     tables = {
-        "customers": model.dim_customers(shared_sales, shared_users),
-        "products": model.dim_products(shared_sales),
-        "orders": model.fact_orders(shared_sales),
-        "companies": model.dim_companies(shared_sales, shared_users),
-        "weather_records": model.weather_records(shared_sales, shared_users, shared_snapshot),
+        "customers": model.flat_customers(buyers.select("user_data.*")),
+        "products": model.dim_products(enriched),
+        "orders": model.fact_orders(enriched),
+        "companies": model.number_companies(employed),
+        "weather_records": model.weather_rows(with_weather),
     }
     counts = []
     for name, table in tables.items():
-        table.write.parquet(f"{run}/{name}")
-        written = spark.read.parquet(f"{run}/{name}")
+        written = stored(name, table)
         counts.append(written.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:

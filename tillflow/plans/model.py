@@ -42,7 +42,11 @@ def buyer_ids(kept: DataFrame) -> DataFrame:
 def dim_customers(kept: DataFrame, users: DataFrame) -> DataFrame:
     """The 13-column customer table: current documents of buying customers, flattened."""
     buyers = buyer_ids(kept).withColumnRenamed("customer_id", "id")
-    docs = users.join(buyers, "id", "left_semi")
+    return flat_customers(users.join(buyers, "id", "left_semi"))
+
+
+def flat_customers(docs: DataFrame) -> DataFrame:
+    """User documents as rows of the customer table."""
     a = F.col("address")
     return docs.select(
         F.col("id").alias("customer_id"),
@@ -97,9 +101,13 @@ def dim_companies(kept: DataFrame, users: DataFrame) -> DataFrame:
         F.col("company.catchPhrase").alias("catch_phrase"),
         F.col("company.bs").alias("bs"),
     )
+    return number_companies(first_sale.join(companies, "customer_id"))
+
+
+def number_companies(buyers: DataFrame) -> DataFrame:
+    """Distinct ``name, catch_phrase, bs`` of buyers, numbered by the earliest ``first`` sale."""
     per_company = (
-        first_sale.join(companies, "customer_id")
-        .groupBy("name", "catch_phrase", "bs")
+        buyers.groupBy("name", "catch_phrase", "bs")
         .agg(F.min("first").alias("first"))
         .select("name", "catch_phrase", "bs", *[F.col("first").getField(c).alias(f"_{c}") for c in FILE_ORDER])
     )
@@ -107,6 +115,13 @@ def dim_companies(kept: DataFrame, users: DataFrame) -> DataFrame:
     return numbered.select("name", "catch_phrase", "bs", "first_seen")
 
 
+def known_buyers(enriched: DataFrame) -> DataFrame:
+    """One row per customer of enriched sales that has a ``user_data`` document, with its ``first`` sale's position."""
+    known = enriched.where(F.col("user_data").isNotNull()).groupBy("customer_id")
+    # All sales of a customer carry the same document.
+    return known.agg(F.min(F.struct(*FILE_ORDER)).alias("first"), F.any_value("user_data").alias("user_data"))
+
+
 def customer_weather(users: DataFrame, snapshot: DataFrame) -> DataFrame:
     """``(customer_id, weather fields)`` for users whose coordinate has a snapshot."""
     return users.select(
@@ -122,8 +137,12 @@ def weather_records(kept: DataFrame, users: DataFrame, snapshot: DataFrame, keep
     ``keep_position`` the sale's ``order_id`` and file position are kept,
     for loads that number records in file order.
     """
-    weather = customer_weather(users, snapshot)
-    return kept.join(weather, "customer_id").select(
+    return weather_rows(kept.join(customer_weather(users, snapshot), "customer_id"), keep_position)
+
+
+def weather_rows(sales: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Sales that carry the fields of their weather snapshot as rows of the weather table."""
+    return sales.select(
         "customer_id",
         F.col("coord_lat").alias("latitude"),
         F.col("coord_lon").alias("longitude"),
