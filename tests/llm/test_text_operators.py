@@ -129,6 +129,20 @@ def test_quality_counts_and_verdict(spark, docs):
     assert found[11].kept and not found[90].kept and not found[7].kept
 
 
+def _sentences(common: str, n: int) -> str:
+    """Made-up running text: every third word is a common one."""
+    return " ".join(str(RNG.choice(common.split() if i % 3 == 0 else WORDS)) for i in range(n))
+
+
+def test_long_texts_without_common_words_are_not_kept(spark):
+    english = quality.COMMON_WORDS["en"]
+    rows = [(i, _sentences(english, 300), "en") for i in range(30)]
+    rows += [(100, _prose(1000), "en"), (101, _prose(1000), "it"), (102, _sentences(english, 60), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality.with_verdict(quality.measures(docs)).collect()}
+    assert [i for i, row in found.items() if not row.kept] == [100]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).where("lang IS NOT NULL")
     held_out = F.xxhash64("doc_id") % 3 == 0

@@ -4,9 +4,13 @@ A document of running text uses letters, capitals, digits and signs about as
 often as other texts of its language do, and so it is with the most common
 words.  Each document's histograms are compared with those of its language
 by the Jensen-Shannon distance (0: the same, 1: nothing in common).  The
-references are sums over all documents of a language.
+references are sums over all documents of a language.  All words that are
+not common share one bin, so a text without common words stands out too.
 
-Short texts have rough histograms, so each comparison has a least length.
+Short texts have rough histograms: letters are compared from a least length
+on, and below ``STEADY_WORDS`` words the limit for common words is wider.
+A text without a language that has few common words may be in any language;
+its words are not compared.
 Texts in a language without a reference are held against the nearest one.
 Counts that need no reference (symbols, repeated lines and phrases) are
 columns of their own.  All of it is built from Spark SQL functions.
@@ -26,7 +30,8 @@ MAX_REPEATED_SHARE = 0.5
 MIN_CHARS = 200
 MIN_COMMON = 40
 MAX_CHAR_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.62
+MAX_WORD_DISTANCE = 0.26
+STEADY_WORDS = 100
 CHAR_CLASSES = ("small", "other_letters", "digits", "stops", "signs")
 
 # The most frequent words of written text by language.
@@ -47,6 +52,12 @@ def _times(items: Column, words: str) -> Column:
     return F.transform(F.array(*map(F.lit, words.split())), lambda word: F.size(F.filter(items, lambda x: x == word)))
 
 
+def _word_bins(items: Column, n_words: Column, words: str) -> Column:
+    """How often each of ``words`` is among the items and, last, how many of all words are none of them."""
+    others = lambda counts: n_words - F.aggregate(counts, F.lit(0), lambda sum_, x: sum_ + x)
+    return F.get(F.transform(F.array(_times(items, words)), lambda counts: F.concat(counts, F.array(others(counts)))), F.lit(0))
+
+
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text has twice or more."""
     n = F.size(words)
@@ -108,7 +119,7 @@ def measures(docs: DataFrame) -> DataFrame:
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("words")).alias("n_repeat_words"),
             F.array(took[0], *took[2:], n["signs"]).alias("chars"),
-            F.struct(*(_times(F.col("common"), words).alias(lang) for lang, words in COMMON_WORDS.items())).alias("common"),
+            F.struct(*(_word_bins(F.col("common"), F.size("words"), words).alias(lang) for lang, words in COMMON_WORDS.items())).alias("common"),
         ),
         "text-measures",
     )
@@ -137,7 +148,7 @@ def with_verdict(found: DataFrame) -> DataFrame:
         for row in known.groupBy("lang")
         .agg(
             _sums(F.col("chars"), len(CHAR_CLASSES)).alias("chars"),
-            *(_sums(F.col("common")[lang], len(words.split())).alias(f"words_{lang}") for lang, words in COMMON_WORDS.items()),
+            *(_sums(F.col("common")[lang], len(words.split()) + 1).alias(f"words_{lang}") for lang, words in COMMON_WORDS.items()),
         )
         .collect()
     }
@@ -147,12 +158,14 @@ def with_verdict(found: DataFrame) -> DataFrame:
         if sum(row.chars):
             chars.append(F.when(own, divergence(F.col("chars"), row.chars)))
         if sum(row[f"words_{lang}"]):
-            words.append(F.when(own, divergence(F.col("common")[lang], row[f"words_{lang}"])))
+            words.append(F.when(F.coalesce(F.col("lang") == lang, F.lit(True)), divergence(F.col("common")[lang], row[f"words_{lang}"])))
     nearest = lambda distances: F.least(*distances, F.lit(None).cast("double"), F.lit(None).cast("double"))
-    n_common = F.aggregate(F.greatest(*(F.col("common")[lang] for lang in COMMON_WORDS)), F.lit(0), lambda sum_, x: sum_ + x)
+    n_common = F.col("n_words") - F.least(*(F.element_at(F.col("common")[lang], -1) for lang in COMMON_WORDS))
+    # How far a sample strays from its source falls with the square root of its size.
+    max_words = MAX_WORD_DISTANCE * F.sqrt(STEADY_WORDS / F.least(F.greatest("n_words", F.lit(1)), F.lit(STEADY_WORDS)))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     odd_chars = (F.col("word_chars") >= MIN_CHARS) & (F.coalesce("char_distance", F.lit(0.0)) > MAX_CHAR_DISTANCE)
-    odd_words = (n_common >= MIN_COMMON) & (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+    odd_words = (F.col("lang").isNotNull() | (n_common >= MIN_COMMON)) & (F.coalesce("word_distance", F.lit(0.0)) > max_words)
     return (
         found.withColumn("base_failed", failed)
         .withColumn("char_distance", nearest(chars))
