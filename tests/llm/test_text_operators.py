@@ -143,6 +143,17 @@ def test_long_texts_without_common_words_are_not_kept(spark):
     assert [i for i, row in found.items() if not row.kept] == [100]
 
 
+def test_letters_are_held_against_texts_of_the_same_language(spark):
+    english, alphabet = quality.COMMON_WORDS["en"], [chr(code) for code in range(0x5D0, 0x5EB)]
+    hebrew = lambda: " ".join("".join(RNG.choice(alphabet, RNG.integers(2, 9))) for _ in range(120))  # made-up words
+    rows = [(i, _sentences(english, 120), "en") for i in range(40)] + [(i, hebrew(), "he") for i in range(40, 80)]
+    rows += [(90, hebrew(), None), (91, hebrew(), "en"), (92, " ".join(map(str, range(10**6, 10**6 + 120))), "he")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality.with_verdict(quality.measures(docs)).collect()}
+    assert [i for i, row in found.items() if not row.kept] == [91, 92]
+    assert quality.with_verdict(quality.measures(docs.limit(0))).count() == 0
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).where("lang IS NOT NULL")
     held_out = F.xxhash64("doc_id") % 3 == 0

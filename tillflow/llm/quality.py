@@ -11,7 +11,9 @@ Short texts have rough histograms: letters are compared from a least length
 on, and below ``STEADY_WORDS`` words the limit for common words is wider.
 A text without a language that has few common words may be in any language;
 its words are not compared.
-Texts in a language without a reference are held against the nearest one.
+Every language of the table has a reference for its letters, and those of
+``COMMON_WORDS`` have one for their words; texts in other languages are not
+held against it.  Texts without a language go to the nearest reference.
 Counts that need no reference (symbols, repeated lines and phrases) are
 columns of their own.  All of it is built from Spark SQL functions.
 
@@ -129,10 +131,13 @@ def _sums(counts: Column, size: int) -> Column:
     return F.array(*(F.sum(F.get(counts, F.lit(i))).cast("double") for i in range(size)))
 
 
-def divergence(counts: Column, reference: list[float]) -> Column:
+def _shares(counts: list[float]) -> Column:
+    total = sum(counts)
+    return F.array(*(F.lit(x / total) for x in counts))
+
+
+def divergence(counts: Column, shares: Column) -> Column:
     """The Jensen-Shannon distance between a histogram and a reference; null for an empty one."""
-    total = sum(reference)
-    shares = F.array(*(F.lit(x / total) for x in reference))
     own = F.aggregate(counts, F.lit(0.0), lambda sum_, x: sum_ + x)
     half = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
     parts = F.zip_with(counts, shares, lambda x, q: half(x / own, q) + half(q, x / own))
@@ -141,25 +146,27 @@ def divergence(counts: Column, reference: list[float]) -> Column:
 
 def with_verdict(found: DataFrame) -> DataFrame:
     """Add ``base_failed``, both distances and ``kept`` to the rows of ``measures``."""
-    known = found.where(F.col("lang").isin(list(COMMON_WORDS)))
     sums = {
-        # One row per language that has a word list.
+        # One row per language.
         row.lang: row
-        for row in known.groupBy("lang")
+        for row in found.where("lang IS NOT NULL")
+        .groupBy("lang")
         .agg(
             _sums(F.col("chars"), len(CHAR_CLASSES)).alias("chars"),
             *(_sums(F.col("common")[lang], len(words.split()) + 1).alias(f"words_{lang}") for lang, words in COMMON_WORDS.items()),
         )
         .collect()
     }
-    chars, words = [], []
-    for lang, row in sums.items():
-        own = F.col("lang").eqNullSafe(F.lit(lang)) | ~F.coalesce(F.col("lang").isin(list(sums)), F.lit(False))
-        if sum(row.chars):
-            chars.append(F.when(own, divergence(F.col("chars"), row.chars)))
-        if sum(row[f"words_{lang}"]):
-            words.append(F.when(F.coalesce(F.col("lang") == lang, F.lit(True)), divergence(F.col("common")[lang], row[f"words_{lang}"])))
-    nearest = lambda distances: F.least(*distances, F.lit(None).cast("double"), F.lit(None).cast("double"))
+    chars = [part for lang, row in sums.items() if sum(row.chars) for part in (F.lit(lang), _shares(row.chars))]
+    by_lang = F.create_map(*chars) if chars else F.lit(None).cast("map<string, array<double>>")
+    references = F.when(F.col("lang").isNull(), F.map_values(by_lang)).otherwise(F.array(F.try_element_at(by_lang, F.col("lang"))))
+    char_distance = F.array_min(F.transform(references, lambda shares: divergence(F.col("chars"), shares)))
+    words = [
+        F.when(F.coalesce(F.col("lang") == lang, F.lit(True)), divergence(F.col("common")[lang], _shares(sums[lang][f"words_{lang}"])))
+        for lang in COMMON_WORDS
+        if lang in sums and sum(sums[lang][f"words_{lang}"])
+    ]
+    word_distance = F.least(*words, F.lit(None).cast("double"), F.lit(None).cast("double"))
     n_common = F.col("n_words") - F.least(*(F.element_at(F.col("common")[lang], -1) for lang in COMMON_WORDS))
     # How far a sample strays from its source falls with the square root of its size.
     max_words = MAX_WORD_DISTANCE * F.sqrt(STEADY_WORDS / F.least(F.greatest("n_words", F.lit(1)), F.lit(STEADY_WORDS)))
@@ -168,7 +175,7 @@ def with_verdict(found: DataFrame) -> DataFrame:
     odd_words = (F.col("lang").isNotNull() | (n_common >= MIN_COMMON)) & (F.coalesce("word_distance", F.lit(0.0)) > max_words)
     return (
         found.withColumn("base_failed", failed)
-        .withColumn("char_distance", nearest(chars))
-        .withColumn("word_distance", nearest(words))
+        .withColumn("char_distance", char_distance)
+        .withColumn("word_distance", word_distance)
         .withColumn("kept", ~F.col("base_failed") & ~odd_chars & ~odd_words)
     )
