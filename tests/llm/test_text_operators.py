@@ -164,6 +164,13 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert langid.fit(docs.limit(0)).decide(["text"])[0] == ["und"]
 
 
+def test_every_label_is_learned(spark):
+    labels = [f"x{i:03}" for i in range(130)]
+    rows = [(i, f"{_prose(5)} {label}", label) for i, label in enumerate(labels)]
+    model = langid.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(code for family in model.families for code in family) == labels
+
+
 def test_personal_data_patterns_and_model(spark):
     # Invented people and numbers.
     text = "Mail a.b@c.de_x@y.org, call +1 (555) 010-9999 from 10.0.0.256 or 10.0.0.25. Card 4111 1111 1111 1111; ask Dr. Susan Lee, ssn 521-12-9087."

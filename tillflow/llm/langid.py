@@ -6,9 +6,9 @@ linear support vector machine, and the language that wins most of its
 pairs is the answer.  All of them look at hashed letter pairs and triples
 of the whole text.
 
-Fitting takes at most ``per_language`` labelled documents of each language
-(the most frequent ``MAX_LANGUAGES`` of them), picked by a hash of the id.
-Their feature rows go to the driver; everything else stays on executors.
+Fitting learns every label.  It takes at most ``per_language`` labelled
+documents of each language, and fewer where there are so many languages that
+this would be over ``MAX_SAMPLE`` in all, picked by a hash of the id.  Their feature rows go to the driver; everything else stays on executors.
 
 Texts that are null or have no letter are ``und`` with score 0.  Rows with
 a null label are never learned from.
@@ -29,7 +29,7 @@ from pyspark.sql.functions import arrow_udf
 UNDETERMINED = "und"
 FEATURES = 4096
 PER_LANGUAGE = 600
-MAX_LANGUAGES = 100
+MAX_SAMPLE = 60_000
 STEEPNESS = 6.0
 
 # ISO 639-1 codes by family; a language that is not listed is a family of its own.
@@ -151,16 +151,17 @@ class LanguageModel:
 def fit(labelled: DataFrame, families: dict[str, str] = FAMILIES, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from the columns ``doc_id, text, lang`` of labelled documents."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    languages = labelled.select("lang").distinct().count()
+    per_language = min(per_language, max(1, MAX_SAMPLE // max(1, languages)))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = labelled.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= per_language)
-    picked = picked.join(languages, "lang", "left_semi").select("doc_id").distinct()
+    picked = picked.select("doc_id").distinct()
 
     @arrow_udf("binary")
     def row_of(texts: pa.Array) -> pa.Array:
         return pa.array([features([text.as_py()])[0].tobytes() for text in texts], pa.binary())
 
-    # At most per_language * MAX_LANGUAGES ids.
+    # At most MAX_SAMPLE ids, or one per language.
     sample = labelled.join(F.broadcast(picked), "doc_id", "left_semi").select("lang", row_of("text").alias("row"))
     found = sample.toArrow()
     lang = np.array(found["lang"].to_pylist(), object)
