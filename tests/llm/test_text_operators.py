@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tillflow.llm import langid, phrase_dedup, pii, quality, simhash, suffix_dedup, topk
+from tillflow.llm import langid, passages, phrase_dedup, pii, quality, simhash, suffix_dedup, topk
 from tillflow.llm.components import components
 
 RNG = np.random.default_rng(7)
@@ -63,6 +63,30 @@ def test_repeated_phrases_go_and_the_first_stays(docs):
         assert got[i].kept == " ".join(_kept((text or "").split(), phrase_dedup.WORDS, seen))
 
 
+@pytest.mark.parametrize("batch_rows", [passages.BATCH_ROWS, 5])
+def test_a_passage_in_many_surroundings_is_never_settled_at_once(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(passages, "MANY", 8, raising=False)
+    monkeypatch.setattr(passages, "BATCH_ROWS", batch_rows)
+    texts = [f"{_prose(12)} {SHARED} {_prose(25)}" for _ in range(60)] + [SHARED, SHARED + " " + SHARED]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+
+    grams = [SHARED[at : at + 32].encode() for at in range(len(SHARED) - 31)]
+
+    def bounded(pieces, windows, settle=suffix_dedup.equal_windows):
+        assert max(sum(gram in piece for piece in pieces) for gram in grams) < 30
+        return settle(pieces, windows)
+
+    monkeypatch.setattr(suffix_dedup, "equal_windows", bounded)
+    found = suffix_dedup.repeated_strings(docs)
+    got = {r.doc_id: bytes(r.left) for r in found.select("doc_id", suffix_dedup.remaining(F.col("text"), F.col("repeated_spans")).alias("left")).collect()}
+    seen = set()
+    assert got == {i: bytes(_kept(list(text.encode()), suffix_dedup.LENGTH, seen)) for i, text in enumerate(texts)}
+    found = phrase_dedup.repeated_phrases(docs)
+    got = {r.doc_id: r.left.kept for r in found.select("doc_id", phrase_dedup.remaining(F.col("text"), F.col("repeated_spans")).alias("left")).collect()}
+    seen = set()
+    assert got == {i: " ".join(_kept(text.split(), phrase_dedup.WORDS, seen)) for i, text in enumerate(texts)}
+
+
 def test_repeated_rows_do_not_remove_each_other(spark):
     text = _prose(40)
     rows = [(1, text), (1, text), (None, text), (2, "new " + text)]

@@ -10,7 +10,9 @@ mostly share theirs, so a stretch of windows travels as one small row.  A
 stretch whose anchor occurs nowhere else is done.  Of stretches that are
 equal as a whole the first stands for all; the others are repeated.  Only
 first stretches whose anchor also lies in other surroundings need their text
-compared, which ``settle`` does, a batch of anchors at a time.
+compared, which ``settle`` does, a batch of anchors at a time.  An anchor
+with more than ``MANY`` of them is too much for one batch.  Its windows go by
+a 128-bit hash of their own text instead, and the first of each hash stays.
 
 Repeated rows of one document count as one and get the same answer.  Rows
 without an id are never compared.
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -31,6 +34,7 @@ from tillflow.llm.tables import materialize
 CHUNK = 1 << 21
 BATCH_ROWS = 200_000
 BATCH_SYMBOLS = 1 << 18
+MANY = 4096
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPANS = "array<struct<start: long, stop: long>>"
 
@@ -78,8 +82,11 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=names.split())
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], rows: int, weight: str | None = None) -> Iterator[pa.Table]:
-    """Regroup batches sorted by their first column so that no value of it is torn apart."""
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int, weight: str | None = None, tear: bool = False) -> Iterator[pa.Table]:
+    """Regroup batches sorted by their first column so that no value of it is torn apart.
+
+    With ``tear``, a value that fills a table alone goes on in the next one.
+    """
     held, size = [], 0
     for batch in batches:
         if not batch.num_rows:
@@ -93,6 +100,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int, weight: str | Non
             if cut:
                 yield table.slice(0, cut)
                 held, size = table.slice(cut).to_batches(), 0
+            elif tear:
+                yield table
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
@@ -140,22 +150,52 @@ def repeated_windows(
                 yield combined(held)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, BATCH_ROWS):
+        before = None  # the first of the stretches that equal the last one seen
+        for table in whole_groups(batches, BATCH_ROWS, tear=True):
+            n = table.num_rows
+            table = pa.concat_tables([before, table]) if before else table
             anchor, digest, doc_id, copy, place, known = (x.to_numpy() for x in table.columns)
             group = np.r_[True, anchor[1:] != anchor[:-1]]
             first = group | np.r_[True, digest[1:] != digest[:-1]]
             head = np.flatnonzero(first)[np.cumsum(first) - 1]
             again = known | (doc_id != doc_id[head]) | (copy != copy[head]) | (place != place[head])
             kinds = np.add.reduceat(first.astype(np.int64), np.flatnonzero(group))[np.cumsum(group) - 1]
-            keep = again | (first & (kinds > 1))
-            yield _batch("anchor doc_id copy place again", *(x[keep] for x in (anchor, doc_id, copy, place, again)))
-
-    filed = docs.mapInArrow(file, "anchor long, digest long, doc_id long, copy long, place long, known boolean")
-    # What is known to be repeated needs no other row, so it does not pile up where its anchor goes.
-    target = F.when(F.col("known"), F.xxhash64("doc_id", "place")).otherwise(F.col("anchor"))
-    ordered = filed.repartition(target).sortWithinPartitions("anchor", "digest", "doc_id", "copy", "place")
-    found = ordered.mapInArrow(sift, "anchor long, doc_id long, copy long, place long, again boolean")
-    found = materialize(found, "stretches")
+            torn = anchor[-1] == anchor[len(anchor) - n] and n >= BATCH_ROWS
+            many = (kinds > MANY) | torn | (anchor == anchor[0] if before and not group[1] else False)
+            keep = again | (first & ((kinds > 1) | many))
+            keep[: len(keep) - n] = False
+            before = table.slice(head[-1], 1)
+            yield _batch("anchor doc_id copy place again many", *(x[keep] for x in (anchor, doc_id, copy, place, again, many)))
+
+    def sifted(filed: DataFrame) -> DataFrame:
+        # What is known to be repeated needs no other row, so it does not pile up where its anchor goes.
+        target = F.when(F.col("known"), F.xxhash64("doc_id", "place")).otherwise(F.col("anchor"))
+        ordered = filed.repartition(target).sortWithinPartitions("anchor", "digest", "doc_id", "copy", "place")
+        return ordered.mapInArrow(sift, "anchor long, doc_id long, copy long, place long, again boolean, many boolean")
+
+    stretch = "anchor long, digest long, doc_id long, copy long, place long, known boolean"
+    found = materialize(sifted(docs.mapInArrow(file, stretch)), "stretches")
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every window as a stretch of its own, filed under the hash of its text."""
+        held, size = [], 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                places, text = batch["own"][row].values.field("place").to_numpy(), batch["text"][row].as_py()
+                for at in range(0, len(places), MANY):
+                    place = places[at : at + MANY]
+                    windows = place & 255
+                    start = np.repeat((place >> 8) - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                    hashes = map(xxhash.xxh3_128_digest, cut(text, list(zip(start.tolist(), (start + length).tolist(), strict=True))))
+                    anchor, digest = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+                    ids = np.full((2, len(start)), [[batch["doc_id"][row].as_py()], [batch["copy"][row].as_py()]], np.int64)
+                    held.append((anchor, digest, *ids, start << 8 | 1))
+                    size += len(start)
+                    if size > 200_000:
+                        yield combined(held)
+                        held, size = [], 0
+        if held:
+            yield combined(held)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,8 +225,11 @@ def repeated_windows(
             size = np.diff(np.r_[new, len(row)])
             yield _batch("doc_id copy place", doc_id[row[new]], copy[row[new]], start[new] << 8 | size)
 
-    unsettled = found.where("NOT again").groupBy("doc_id", "copy").agg(F.collect_set(F.struct("anchor", "place")).alias("own"))
-    pieces = docs.join(unsettled, ["doc_id", "copy"]).mapInArrow(
+    def unsettled(many: bool) -> DataFrame:
+        own = found.where(~F.col("again") & (F.col("many") == many))
+        return docs.join(own.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("anchor", "place")).alias("own")), ["doc_id", "copy"])
+
+    pieces = unsettled(many=False).mapInArrow(
         fetch, "anchor long, doc_id long, copy long, place long, size long, piece binary"
     )
     settled = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, copy long, place long")
@@ -203,6 +246,9 @@ def repeated_windows(
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
 
     repeated = found.where("again").select("doc_id", "copy", "place").union(settled)
+    if not found.where("many AND NOT again").isEmpty():
+        windows = sifted(unsettled(many=True).mapInArrow(single, stretch))
+        repeated = repeated.union(windows.where("again").select("doc_id", "copy", "place"))
     return repeated.groupBy("doc_id", "copy").agg(F.collect_set("place").alias("places")).select(
         "doc_id", "copy", covered("places").alias("spans")
     )
