@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import langid, packing, phrase_dedup, pii, quality, simhash, suffix_dedup, topk, warc
+from tillflow.llm import collocations, context_tree, langid, packing, phrase_dedup, pii, quality, simhash, suffix_dedup, topk, warc
 from tillflow.llm.bpe import ByteBpe
 from tillflow.llm.passages import covered_symbols
 from tillflow.llm.tables import table, text_or_empty
@@ -115,3 +115,18 @@ def without_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
         covered_symbols(F.col("repeated_spans")).alias("n_removed"),
         F.sha2("left.kept", 256).alias("kept_sha256"),
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under models learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = context_tree.score_texts(table(spark, folder, "documents"), ~held_out)
+    return found.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("word_score").alias("base_score"), "score", context_tree.code_length(found).alias("bits_per_byte"),
+    )
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most strongly bound phrases of two or three words in every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
