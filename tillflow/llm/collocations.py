@@ -31,8 +31,9 @@ from xxhash import xxh64_intdigest
 from tillflow.llm.tables import materialize, text_chunks, text_or_empty
 
 UNDETERMINED = "und"
-CHUNK_BYTES = 16 << 20
-SHARD_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
+SHARD_BYTES = 6 << 20
+SHARES = 64
 # Phrases end at line ends and at these marks; upper-case ASCII letters count as lower-case.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes(ord("\n") if chr(i) in PIECE_ENDS else 32 if i == 9 else i for i in range(256)).lower()
@@ -188,8 +189,10 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, absorbed: i
         F.array_min(_scores(longest)).alias("cut"), F.greatest("after", "before").alias("longer"),
     )
     found = found.where(F.col("longer").isNull() | (100 * F.col("longer") < absorbed * F.col("a")))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # A share of each language's phrases is ranked first, so no task meets all of them.
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     # One row per language.
     totals = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
     return found.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -113,7 +113,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             spans.append(("email", start, last))
         at = text.find("@", max(at + 1, last))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        # Leading zeros go first: a part can have any number of them.
+        if all(len(part) < 4 and int(part or 0) < 256 for part in (part.lstrip("0") for part in m[0].split("."))):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if 16 <= len(digits := _NOT_DIGITS.sub("", m[0])) <= 19 and luhn(digits):
@@ -173,9 +174,7 @@ def word_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = kind > 0
     kind, codes, length = kind[letters], codes[letters], ends - starts
     own = np.cumsum(length) - length
-    packed = np.array([0, 1, 1 << 20, 1 << 40, 0], np.int64)[kind]  # one sum for three counts; a word is below 2^20
-    total = np.add.reduceat(packed, own)
-    lower, upper, digits = total & 0xFFFFF, total >> 20 & 0xFFFFF, total >> 40
+    lower, upper, digits = (np.add.reduceat(kind == which, own, dtype=np.int64) for which in (1, 2, 3))
     hyphens, signs = np.add.reduceat((codes == 45).astype(np.int64), own), length - lower - upper - digits
     signs = np.where(hyphens > 0, np.minimum(hyphens, 2), 3 * (signs > 2))
     shape = (((kind[own].astype(np.int64) * 11 + np.minimum(digits, 10)) * 3 + np.minimum(upper, 2)) * 2 + (lower > 0)) * 4 + signs
