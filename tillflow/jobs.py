@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.plans import analytics, enrich, export, model, pipeline, reports, sales, users, warehouse, weather
+from tillflow.plans import analytics, baskets, enrich, export, model, nearest, pipeline, reports, sales, users, warehouse, weather
 from tillflow.session import work_area
 from tillflow.sources import read_sales_feed, read_stored_table, read_user_docs, read_weather_obs, table_path
 
@@ -327,6 +327,25 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_heavy_hitter_products(_kept(spark, folder))
 
 
+def product_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought by the same customers, with support, confidence and lift."""
+    return baskets.product_association_rules(_kept(spark, folder))
+
+
+def price_outlier_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales priced at more than ten times the usual price of their product."""
+    return baskets.price_outlier_sales(_kept(spark, folder))
+
+
+def nearest_weather_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather of the nearest known place for buyers' coordinates without any, written as a table."""
+    coordinates = weather.buyer_coordinates(_kept(spark, folder), _users(spark, folder))
+    filled = nearest.nearest_weather_fill(coordinates, _snapshot(spark, folder))
+    out = f"{work_area(spark, 'nearest_weather_fill')}/weather"
+    filled.write.parquet(out)
+    return spark.read.schema(filled.schema).parquet(out)
+
+
 # Ingest jobs that write tables.
 
 
@@ -451,6 +470,12 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.check_constraints(_stored(spark, folder))
 
 
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the stored table lacks, has too much or has with other values than the sales."""
+    stored = read_stored_table(spark, folder, "wh_orders")
+    return warehouse.order_reconciliation(stored, model.fact_orders(_kept(spark, folder)))
+
+
 def open_warehouse(spark: SparkSession, folder: str, name: str) -> warehouse.Warehouse:
     """A new warehouse in a fresh run folder, seeded with the stored tables of ``folder``.
 

@@ -11,5 +11,14 @@ from tillflow.streaming.sales_stream import (
     WeatherLookup,
     landing_stream,
 )
+from tillflow.streaming.warehouse_stream import WarehouseTables
 
-__all__ = ["CustomerTotals", "EnrichedSales", "MonthlyTrend", "SalesStream", "WeatherLookup", "landing_stream"]
+__all__ = [
+    "CustomerTotals",
+    "EnrichedSales",
+    "MonthlyTrend",
+    "SalesStream",
+    "WarehouseTables",
+    "WeatherLookup",
+    "landing_stream",
+]
