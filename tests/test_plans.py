@@ -28,7 +28,8 @@ READ_ONLY = sorted(
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     and name not in {"open_warehouse", "sales_ingest", "sales_line_validation", "user_directory_ingest",
                      "weather_snapshot_build", "customer_scd_history", "normalize_tables", "enriched_extract_csv",
-                     "report_bundle", "report_files_export", "warehouse_load", "warehouse_rerun",
+                     "report_bundle", "report_files_export", "warehouse_load", "warehouse_rerun", "complete_sales_run",
+                     "quarantine_repair", "nearest_weather_fill", "customer_rfm_scores",
                      "customer_revenue_pareto", "dim_companies", "approx_heavy_hitter_products",
                      "sales_temperature_regression"}
     and not name.startswith(("load_", "upsert_"))

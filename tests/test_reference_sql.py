@@ -13,7 +13,7 @@ import pytest
 from tillflow import jobs
 from tillflow.plans.warehouse import LoadError
 
-PLAN_MODULES = ["sales", "reports", "users", "weather", "enrich", "model", "analytics", "warehouse", "export", "baskets", "nearest"]
+PLAN_MODULES = ["sales", "reports", "users", "weather", "enrich", "model", "analytics", "warehouse", "export", "baskets", "nearest", "outlook"]
 
 
 def _pairs():

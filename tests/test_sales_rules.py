@@ -8,6 +8,7 @@ from rows import feed, sale, ts
 
 from tillflow.functions import sale_date
 from tillflow.plans import analytics, reports, sales
+from tillflow.tables import TableSet
 
 
 def _rows(df):
@@ -137,3 +138,18 @@ def test_dates_need_four_two_and_two_digits(spark):
     texts = ["2024-01-05", " 2024-01-05", "-2024-01-01", "+12024-01-01", "2024-1-5", "2023-02-30", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(sale_date("t").alias("d"))
     assert [str(r.d) for r in df.collect()] == ["2024-01-05", "2024-01-05"] + ["None"] * 5
+
+
+def test_repairing_twice_adds_each_recovered_sale_once(spark, scratch):
+    dates = [" 31/12/2023 ", "20240229", "20230229", "1/2/2024", "2024-01-01", None, "31/02/2023", "n/a"]
+    rows = [sale(i, 1, 1, 1, "1.00", text, "a.csv", i, ts(5)) for i, text in enumerate(dates)]
+    clean, quarantine = sales.sales_ingest(feed(spark, rows))
+    store = TableSet(spark, f"{scratch}/tables", {"sales": sales.CLEAN_SALES, "quarantine": sales.QUARANTINE})
+    store.publish(appended={"sales": store.stage("sales", clean), "quarantine": store.stage("quarantine", quarantine)})
+    first = {r.order_id: r for r in sales.repair_quarantine(store).collect()}
+    assert {i: str(r.order_date) for i, r in first.items() if r.repaired} == {0: "2023-12-31", 1: "2024-02-29"}
+    assert {i: r.raw_date for i, r in first.items()} == {i: text for i, text in enumerate(dates) if i != 4}
+    again = sales.repair_quarantine(store).collect()
+    assert sorted(r.order_id for r in again) == [2, 3, 5, 6, 7] and not any(r.repaired for r in again)
+    assert sorted(r.order_id for r in store.table("sales").collect()) == [0, 1, 4]
+    assert {r.order_id: r.order_date for r in store.table("quarantine").collect()} == {i: dates[i] for i in (2, 3, 5, 6, 7)}

@@ -6,9 +6,10 @@ import glob
 import os
 from datetime import date, datetime
 
-from rows import feed, sale, ts
+from rows import docs, feed, obs, payload, sale, ts, user
 
-from tillflow.streaming import CustomerTotals, MonthlyTrend, SalesStream, landing_stream
+from tillflow.plans import users, weather
+from tillflow.streaming import CustomerTotals, MonthlyTrend, SalesStream, WeatherLookup, landing_stream
 
 
 def _arrive(spark, landing, rows, stamp):
@@ -93,12 +94,41 @@ def test_a_line_that_goes_before_a_stored_one_takes_its_place(spark, scratch):
     results = []
     for order in ((later, earlier), (earlier, later)):
         base = f"{scratch}/{len(results)}"
+        stored = {}
         for i, rows in enumerate(order):
             _arrive(spark, f"{base}/landing", rows, 1_000_000_000 + 100 * i)
             job = _run(spark, f"{base}/job", f"{base}/landing", [CustomerTotals(), MonthlyTrend()])
+            # Lines stored before stay where they are.
+            folders = job.store.state()[1]
+            assert all(folders[name][: len(paths)] == paths for name, paths in stored.items())
+            stored = {name: folders[name] for name in ("kept", "sales", "quarantine", "files")}
         clean = sorted((r.order_id, r.source_file) for r in job.clean_sales().collect())
         totals = dict(tuple(r) for r in CustomerTotals.result(job.store).collect())
         months = {r.month: (r.sales_amount, r.sales) for r in MonthlyTrend.result(job.store).collect()}
         results.append((clean, totals, months))
     expected = {date(2024, 1, 1): (4.0, 1), date(2024, 2, 1): (20.0, 1)}
     assert results[0] == results[1] == ([(1, "a.csv"), (2, "b.csv")], {8: 4.0, 9: 20.0}, expected)
+
+
+def test_former_buyers_need_no_weather_and_compaction_drops_withdrawn_lines(spark, scratch):
+    directory = users.current_users(docs(spark, [user(7, "Ada", lat="1", lng="1"), user(9, "Cy", lat="2", lng="2")]))
+    asked = []
+
+    def look_up(coords):
+        asked.extend((r.lat, r.lng) for r in coords.collect())
+        found = [(lat, lng, 200, payload(), ts(1)) for lat, lng in asked[-1:]]
+        return coords.join(weather.weather_by_coordinate(obs(spark, found)), ["lat", "lng"])
+
+    lookup = WeatherLookup(directory, look_up)
+    later = [sale(1, 7, 1, 1, "10.00", "2024-01-05", "b.csv", 2, ts(5))]
+    earlier = [sale(1, 9, 1, 2, "10.00", "bad", "a.csv", 2, ts(5))]
+    for i, rows in enumerate((later, earlier)):
+        _arrive(spark, f"{scratch}/landing", rows, 1_000_000_000 + 100 * i)
+        job = _run(spark, f"{scratch}/job", f"{scratch}/landing", [lookup])
+    assert asked == [("1", "1"), ("2", "2")]
+    assert [r.lat for r in lookup.result(job.store).collect()] == ["2"]
+    before = [job.clean_sales().collect(), job.quarantined().collect()]
+    assert [len(rows) for rows in before] == [0, 1]
+    job.compact()
+    assert [job.clean_sales().collect(), job.quarantined().collect()] == before
+    assert job.store.table("sales").count() == 0 and job.store.table("withdrawn").count() == 0

@@ -137,3 +137,33 @@ def test_snapshots_keep_the_state_and_the_last_tag(spark, scratch):
     assert reader.table("Products").count() == 2 and reader.table("Orders").count() == 1
     assert reader.last_tag() == 4
     assert all(r["version"] >= 4 for r in reader._log())
+
+
+def test_a_complete_run_replaces_its_files_and_a_failed_one_does_not(spark, data_root, scratch, monkeypatch):
+    folder, out = str(data_root / "sf0.001"), f"{scratch}/out"
+    first = {r.output: r for r in jobs.complete_sales_run(spark, folder, out).collect()}
+    assert len(first) == 15 and all(r.location.startswith(out) for r in first.values())
+    sales = jobs.sales_ingest(spark, folder).count()
+    assert first["enriched_extract"].row_count == sales
+    assert first["quarantine"].row_count == jobs.dedup_orders_first(spark, folder).count() - sales
+    stored = {name: spark.read.parquet(first[name].location).count() for name in schemas.WAREHOUSE_TABLES}
+    assert stored == {r.table_name: r.row_count for r in jobs.warehouse_load(spark, folder).collect()}
+    monkeypatch.setattr(pipeline.export, "export_report_files", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.complete_sales_run(spark, folder, out)
+    monkeypatch.undo()
+    kept = warehouse.Warehouse(spark, f"{out}/warehouse")
+    assert {name: kept.location(name) for name in first} == {name: r.location for name, r in first.items()}
+    second = {r.output: r for r in jobs.complete_sales_run(spark, folder, out).collect()}
+    assert {name: r.row_count for name, r in second.items()} == {name: r.row_count for name, r in first.items()}
+    assert second["top_products"].location != first["top_products"].location
+
+
+def test_a_second_report_export_takes_the_place_of_the_first(spark, data_root, scratch):
+    folder, out = str(data_root / "sf0.001"), f"{scratch}/reports"
+    places = []
+    for _ in range(2):
+        counts = {r.report: r.row_count for r in jobs.report_files_export(spark, folder, out).collect()}
+        places.append(export.report_files(spark, out).location("top_products"))
+        assert counts["top_products"] == 1 == spark.read.option("header", True).csv(places[-1]).count()
+    assert places[0] != places[1]

@@ -10,13 +10,16 @@ they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.plans import analytics, baskets, enrich, export, model, nearest, pipeline, reports, sales, users, warehouse, weather
+from tillflow.plans import analytics, baskets, enrich, export, model, nearest, outlook, pipeline, reports, sales, users, warehouse, weather
 from tillflow.session import work_area
 from tillflow.sources import read_sales_feed, read_stored_table, read_user_docs, read_weather_obs, table_path
+from tillflow.tables import TableSet
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +349,21 @@ def nearest_weather_fill(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(filled.schema).parquet(out)
 
 
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and revenue scores per customer."""
+    return outlook.customer_rfm_scores(_kept(spark, folder))
+
+
+def product_first_sale_month(spark: SparkSession, folder: str) -> DataFrame:
+    """First month each product sold, with its units then."""
+    return outlook.product_first_sale_month(_kept(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per product for the latest month, as a test, and the one after."""
+    return outlook.product_demand_forecast(_kept(spark, folder))
+
+
 # Ingest jobs that write tables.
 
 
@@ -356,6 +374,15 @@ def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sales")
 
 
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover quarantined sales whose date came in another known format; returns all quarantined lines."""
+    run = work_area(spark, "quarantine_repair")
+    sales.write_ingest(read_sales_feed(spark, folder), f"{run}/sales", f"{run}/quarantine")
+    store = TableSet(spark, f"{run}/tables", {"sales": sales.CLEAN_SALES, "quarantine": sales.QUARANTINE})
+    store.create({"sales": f"{run}/sales", "quarantine": f"{run}/quarantine"})
+    return sales.repair_quarantine(store)
+
+
 def customer_scd_history(
     spark: SparkSession, folder: str, stored: str | None = None, out: str | None = None
 ) -> DataFrame:
@@ -432,11 +459,11 @@ def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_files_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the five report CSV folders into the new folder ``out`` and return their row counts."""
+    """Write the five report CSV folders below ``out``, in place of earlier ones, and return their row counts."""
     run = work_area(spark, "report_files_export")
     kept = _report_input(spark, folder, run)
     tables = export.report_tables(kept, _users(spark, folder), _snapshot(spark, folder))
-    return export.export_report_files(spark, tables, out or f"{run}/reports")
+    return export.replace_report_files(spark, tables, out or f"{run}/reports")
 
 
 # Stored warehouse tables.
@@ -476,12 +503,12 @@ def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.order_reconciliation(stored, model.fact_orders(_kept(spark, folder)))
 
 
-def open_warehouse(spark: SparkSession, folder: str, name: str) -> warehouse.Warehouse:
-    """A new warehouse in a fresh run folder, seeded with the stored tables of ``folder``.
+def open_warehouse(spark: SparkSession, folder: str, name: str, root: str | None = None) -> warehouse.Warehouse:
+    """The warehouse under ``root``, by default a fresh folder, seeded with the stored tables of ``folder`` if new.
 
     Customers and WeatherRecord start empty.
     """
-    wh = warehouse.Warehouse(spark, f"{work_area(spark, name)}/warehouse")
+    wh = warehouse.Warehouse(spark, root or f"{work_area(spark, name)}/warehouse")
     seed = {table: table_path(folder, stored) for stored, (table, _) in schemas.STORED_TABLES.items()}
     wh.create(seed)
     return wh
@@ -575,6 +602,19 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.row_counts()
 
 
+def complete_sales_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The end-to-end run with all its files and tables below ``out``; tells where each output lies.
+
+    Another run with the same ``out`` continues its warehouse and replaces
+    the files.  A run that fails leaves everything as it was.
+    """
+    out = (out or work_area(spark, "complete_sales_run")).rstrip("/")
+    wh = open_warehouse(spark, folder, "complete_sales_run", f"{out}/warehouse")
+    feeds = (read_sales_feed(spark, folder), read_user_docs(spark, folder), read_weather_obs(spark, folder))
+    pipeline.run_load(spark, *feeds, wh, f"{out}/runs/{uuid.uuid4().hex}")
+    return pipeline.run_outputs(wh)
+
+
 def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Run, stop a second run just before it publishes, run again: the warehouse must not change.
 

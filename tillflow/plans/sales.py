@@ -10,16 +10,24 @@ content or by the physical order of rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillflow import schemas
-from tillflow.functions import sale_date, utc_date
+from tillflow.functions import sale_date, strip_space, utc_date
 from tillflow.operators import keep_first
+from tillflow.tables import TableSet
 
 FILE_ORDER = ["ingested_at", "source_file", "line_no"]
 FEED_COLUMNS = schemas.SALES_FEED.fieldNames()
+CLEAN_SALES = StructType(
+    [StructField(f.name, DateType()) if f.name == "order_date" else f for f in schemas.SALES_FEED.fields]
+)
+QUARANTINE = StructType(schemas.SALES_FEED.fields + [StructField("reason", StringType())])
 
 
 def kept_sales(feed: DataFrame) -> DataFrame:
@@ -80,6 +88,39 @@ def split_by_date(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+# Other layouts that shops are known to send, by the text they match.
+OTHER_DATE_FORMATS = {"^[0-9]{2}/[0-9]{2}/[0-9]{4}$": "dd/MM/yyyy", "^[0-9]{8}$": "yyyyMMdd"}
+
+
+def recovered_date(text: str) -> F.Column:
+    """A date written in one of the other known layouts; null for anything else and for impossible dates."""
+    text = strip_space(text)
+    return F.coalesce(*(F.when(text.rlike(like), F.try_to_date(text, form)) for like, form in OTHER_DATE_FORMATS.items()))
+
+
+def repair_quarantine(store: TableSet) -> DataFrame:
+    """Move quarantined lines whose date can be recovered to the clean sales.
+
+    ``store`` holds the tables ``sales`` and ``quarantine``, as the landing
+    stream keeps them; both change in one version.  Returns every line that
+    was quarantined, with its date where it was recovered.  Repairing again
+    finds only what is still quarantined and adds no sale twice.
+    """
+    lines = store.table("quarantine").withColumns({"raw_date": F.col("order_date"), "order_date": recovered_date("order_date")})
+    path = f"{store.root}/_repairs/{uuid.uuid4().hex}"
+    lines.withColumn("repaired", F.col("order_date").isNotNull()).write.parquet(path)
+    lines = store.spark.read.parquet(path)
+    good = lines.where("repaired").join(store.table("sales").select("order_id"), "order_id", "left_anti")
+    rest = lines.where("NOT repaired").withColumn("order_date", F.col("raw_date"))
+    store.publish(
+        appended={"sales": store.stage("sales", good.select(*CLEAN_SALES.fieldNames()))},
+        replaced={"quarantine": store.stage("quarantine", rest.select(*QUARANTINE.fieldNames()))},
+    )
+    return lines.select(
+        "order_id", "customer_id", "product_id", "quantity", "price", "raw_date", "order_date", "repaired", "source_file", "line_no"
+    )
+
+
 def sales_line_validation(feed: DataFrame) -> DataFrame:
     """Every distinct landing line labelled valid or with its first failing rule.
 
@@ -255,3 +296,14 @@ SELECT order_id, count(*)::BIGINT AS lines,
        max(source_file) FILTER (WHERE pos = 1) AS kept_source_file,
        max(line_no) FILTER (WHERE pos = 1) AS kept_line_no
 FROM ranked GROUP BY order_id HAVING count(*) >= 2"""
+
+QUARANTINE_REPAIR_SQL = f"""WITH {KEPT_SALES_SQL}, quarantined AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(order_date), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                   THEN CAST(try_strptime(trim(order_date), '%d/%m/%Y') AS DATE)
+                 WHEN regexp_full_match(trim(order_date), '[0-9]{{8}}')
+                   THEN CAST(try_strptime(trim(order_date), '%Y%m%d') AS DATE) END AS recovered
+  FROM kept WHERE {SALE_DATE_SQL} IS NULL
+)
+SELECT order_id, customer_id, product_id, quantity, price, order_date AS raw_date, recovered AS order_date,
+       recovered IS NOT NULL AS repaired, source_file, line_no
+FROM quarantined"""

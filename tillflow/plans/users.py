@@ -7,12 +7,13 @@ never trimmed, re-cased or normalized here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import decimal_text_to_double
 from tillflow.operators import keep_last
+from tillflow.sources import read_user_responses
 
 DOC_ORDER = ["fetched_at", "source_file", "line_no"]
 DOC_FIELDS = schemas.USER.fieldNames()
@@ -28,6 +29,18 @@ def user_directory_ingest(docs: DataFrame) -> DataFrame:
     return current_users(docs).select(*DOC_FIELDS, "fetched_at")
 
 
+def ingest_responses(spark: SparkSession, responses: str, out: str) -> DataFrame:
+    """Write the users table and the list of broken responses to new folders below ``out``.
+
+    Of an id's documents the last by file and position counts.  Returns the users table.
+    """
+    found, broken = read_user_responses(spark, responses)
+    broken.write.parquet(f"{out}/broken_responses")
+    known = keep_last(found.where(F.col("id").isNotNull()), "id", ["source_file", "position"])
+    known.write.parquet(f"{out}/users")
+    return spark.read.schema(known.schema).parquet(f"{out}/users")
+
+
 def user_coordinates(docs: DataFrame) -> DataFrame:
     """Each current user's coordinates as request text and as numbers (null when not a number)."""
     geo = F.col("address.geo")

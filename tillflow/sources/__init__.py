@@ -9,6 +9,7 @@ from tillflow.sources.files import (
     read_sales_feed,
     read_stored_table,
     read_user_docs,
+    read_user_responses,
     read_users_json,
     read_weather_obs,
     table_path,
@@ -19,6 +20,7 @@ __all__ = [
     "read_sales_feed",
     "read_stored_table",
     "read_user_docs",
+    "read_user_responses",
     "read_users_json",
     "read_weather_obs",
     "table_path",

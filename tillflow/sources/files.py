@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillflow import schemas
 
@@ -96,3 +96,28 @@ def read_users_json(spark: SparkSession, path: str, arrays: bool = False) -> Dat
     reader = spark.read.schema(schemas.USER).option("mode", "FAILFAST").option("multiLine", arrays)
     raw = _with_provenance(reader.json(path), schemas.USER.fieldNames(), "fetched_at")
     return _number_lines(raw, 1).select(*schemas.USER_DOCS.fieldNames())
+
+
+def read_user_responses(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """User-directory responses below ``path``, each file one JSON array, as ``(documents, broken)``.
+
+    ``documents`` has the fields of a user document with ``source_file``, the
+    file's place below ``path``, and ``position``, its 1-based place in the
+    array.  A file that isn't one complete JSON array, such as a response cut
+    off on its way, supplies no document at all; ``broken`` lists its name and
+    size (empty files have no text and aren't listed).  A response is read by one task, layout and field order don't matter.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    root = path.rstrip("/").split(":", 1)[-1]
+    below = F.expr("substring(path, locate(root, path) + length(root) + 1)")
+    files = files.select("value", F.col("_metadata.file_path").alias("path"), F.lit(root).alias("root"))
+    files = files.select("value", below.alias("source_file"))
+    # Inside brackets of its own the text must be exactly one value, and that an array.
+    alone = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
+    whole = F.coalesce(alone & F.json_array_length("value").isNotNull(), F.lit(False))
+    documents = F.from_json("value", ArrayType(schemas.USER))
+    found = files.where(whole).select("source_file", F.posexplode(documents).alias("at", "document"))
+    found = found.where("document IS NOT NULL").select(
+        "document.*", "source_file", (F.col("at") + 1).cast("long").alias("position")
+    )
+    return found, files.where(~whole).select("source_file", F.octet_length("value").cast("long").alias("n_bytes"))

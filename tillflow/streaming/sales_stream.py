@@ -12,8 +12,8 @@ exactly when it carries the current batch's timestamp.  A later line for a
 stored order id, or a copy of a line from a file delivered again, never
 changes the stored first line, so it is ignored.  Should a line that goes
 before the stored one arrive late, it takes that one's place: the stored
-sale is withdrawn from every table before the right one is added, so the
-tables hold what a batch job over all files would give.
+line is noted as withdrawn and the right one is added, so readers see what a
+batch job over all files would give, and no stored row is written again.
 The work per batch is proportional to the batch, not to the history; the
 state lives in the checkpoint (use the RocksDB state store provider for
 large state).
@@ -50,16 +50,14 @@ from tillflow import schemas
 from tillflow.functions import amount, month_start, sale_date
 from tillflow.functions.columns import utc_date
 from tillflow.plans import enrich, sales
-from tillflow.plans.sales import FILE_ORDER
+from tillflow.plans.sales import CLEAN_SALES, FILE_ORDER, QUARANTINE
 from tillflow.plans.weather import buyer_coordinates
 from tillflow.session import work_area
 from tillflow.tables import TableSet
 
 SUM = DecimalType(38, 2)
-CLEAN_SALES = StructType(
-    [StructField(f.name, DateType()) if f.name == "order_date" else f for f in schemas.SALES_FEED.fields]
-)
-QUARANTINE = StructType(schemas.SALES_FEED.fields + [StructField("reason", StringType())])
+# Lines kept at first whose order id later got an earlier line.
+WITHDRAWN = StructType([schemas.SALES_FEED[c] for c in ("order_id", *FILE_ORDER)])
 # Landing files that supplied at least one kept line.
 FILES = StructType([StructField("source_file", StringType())])
 
@@ -93,9 +91,11 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
-def without(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Stored rows whose order id is not withdrawn."""
-    return stored.join(withdrawn.select("order_id"), "order_id", "left_anti").select(stored.columns)
+def current(store: TableSet, name: str) -> DataFrame:
+    """The rows of a table of lines without those of withdrawn lines."""
+    return store.table(name).join(store.table("withdrawn"), ["order_id", *FILE_ORDER], "left_anti").select(
+        *store.tables[name].fieldNames()
+    )
 
 
 class Consumer:
@@ -156,17 +156,15 @@ class EnrichedSales(Consumer):
 
     def __init__(self, profiles: DataFrame):
         self.profiles = profiles
-        self.tables = {"enriched": enrich.ENRICHED_SCHEMA}
+        self.tables = {"enriched": StructType(enrich.ENRICHED_SCHEMA.fields + [schemas.SALES_FEED[c] for c in FILE_ORDER])}
 
     def apply(self, store: TableSet, kept: DataFrame, withdrawn: DataFrame | None = None) -> Staged:
-        rows = enrich.enrich_sales(kept, self.profiles).select(*enrich.ENRICHED_SCHEMA.fieldNames())
-        if withdrawn is not None:
-            return {}, {"enriched": store.stage("enriched", without(store.table("enriched"), withdrawn).union(rows))}
+        rows = enrich.enrich(kept, self.profiles).select(*schemas.SALES_CSV.fieldNames(), *enrich.profile_fields(), *FILE_ORDER)
         return {"enriched": store.stage("enriched", rows)}, {}
 
     @staticmethod
     def result(store: TableSet) -> DataFrame:
-        return store.table("enriched")
+        return current(store, "enriched").select(*enrich.ENRICHED_SCHEMA.fieldNames())
 
 
 Lookup = Callable[[DataFrame], DataFrame]
@@ -178,7 +176,8 @@ class WeatherLookup(Consumer):
     ``users`` are the current user documents; ``lookup`` turns a frame of
     ``(lat, lng)`` into snapshot rows (such as a join with saved lookups,
     or a call to the service through ``lookup_weather``).  Coordinates
-    asked once are remembered, whether or not the lookup gave weather.
+    asked once are remembered, whether or not the lookup gave weather; the
+    result leaves out those whose only sales were withdrawn.
     """
 
     SNAPSHOT = StructType(
@@ -208,9 +207,9 @@ class WeatherLookup(Consumer):
         found = self.lookup(coords).select(*self.SNAPSHOT.fieldNames())
         return {"looked_up": asked, "snapshot": store.stage("snapshot", found)}, {}
 
-    @staticmethod
-    def result(store: TableSet) -> DataFrame:
-        return store.table("snapshot")
+    def result(self, store: TableSet) -> DataFrame:
+        needed = buyer_coordinates(current(store, "kept"), self.users)
+        return store.table("snapshot").join(needed, ["lat", "lng"], "left_semi").select(*self.SNAPSHOT.fieldNames())
 
 
 class MonthlyTrend(Consumer):
@@ -273,7 +272,7 @@ class MonthlyTrend(Consumer):
         mark = store.spark.createDataFrame([(max(candidates) if candidates else None,)], self.WATERMARK)
         lates = dated.where("late").select("order_id")
         if back is not None:
-            lates = without(store.table("late_orders"), withdrawn).union(lates)
+            lates = store.table("late_orders").join(withdrawn, "order_id", "left_anti").union(lates)
         staged = {"late_orders": store.stage("late_orders", lates)}
         replaced = {"monthly": store.stage("monthly", merged), "watermark": store.stage("watermark", mark)}
         return (staged, replaced) if back is None else ({}, replaced | staged)
@@ -296,9 +295,9 @@ class MonthlyTrend(Consumer):
 class SalesStream:
     """The exactly-once landing-lines stream job rooted at ``root``.
 
-    With ``compact_every`` the tables that grow by a folder per batch
-    (kept lines, files) are compacted after every that many micro-batches
-    and the manifest is snapshotted.
+    With ``compact_every`` the tables that grow by a folder per batch are
+    compacted after every that many micro-batches and the manifest is
+    snapshotted.
     """
 
     def __init__(
@@ -313,6 +312,7 @@ class SalesStream:
             "sales": CLEAN_SALES,
             "quarantine": QUARANTINE,
             "files": FILES,
+            "withdrawn": WITHDRAWN,
         }
         for c in self.consumers:
             tables.update({k: v for k, v in c.tables.items()})
@@ -333,7 +333,7 @@ class SalesStream:
         if self._last_batch_time is not None and batch_time is not None and batch_time <= self._last_batch_time:
             # Two micro-batches with one timestamp cannot be told apart by the
             # marker; compare with the stored lines for this batch.
-            stored = self.store.table("kept").select("order_id", F.struct(*FILE_ORDER).alias("stored"))
+            stored = current(self.store, "kept").select("order_id", F.struct(*FILE_ORDER).alias("stored"))
             fresh = fresh.join(stored, "order_id", "left").where(~F.struct(*FILE_ORDER).eqNullSafe(F.col("stored")))
             changed = fresh.where("stored IS NOT NULL").select("order_id")
         if batch_time is not None:
@@ -354,27 +354,37 @@ class SalesStream:
         kept_path = store.stage("kept", fresh)
         kept = self.spark.read.schema(schemas.SALES_FEED).parquet(kept_path)
         clean, quarantine = sales.split_by_date(kept)
-        new = {"kept": kept, "sales": clean, "quarantine": quarantine}
-        appended = {"files": store.stage("files", kept.select("source_file").distinct())}
+        appended = {
+            "kept": kept_path,
+            "sales": store.stage("sales", clean),
+            "quarantine": store.stage("quarantine", quarantine),
+            "files": store.stage("files", kept.select("source_file").distinct()),
+        }
         replaced: dict[str, str] = {}
         withdrawn = None
-        if changed.isEmpty():
-            appended |= {"kept": kept_path} | {name: store.stage(name, new[name]) for name in ("sales", "quarantine")}
-        else:
-            withdrawn = store.table("kept").join(changed, "order_id", "left_semi")
-            for name, rows in new.items():
-                stored = without(store.table(name), withdrawn)
-                replaced[name] = store.stage(name, stored.unionByName(rows))
+        if not changed.isEmpty():
+            withdrawn = current(store, "kept").join(changed, "order_id", "left_semi")
+            appended["withdrawn"] = store.stage("withdrawn", withdrawn.select(*WITHDRAWN.fieldNames()))
         for consumer in self.consumers:
             more_appended, more_replaced = consumer.apply(store, kept, withdrawn)
             appended.update(more_appended)
             replaced.update(more_replaced)
         store.publish(appended=appended, replaced=replaced, tag=batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            # These tables grow by a folder per batch; fold them together.
-            for name in ("kept", "files"):
-                store.compact(name)
-            store.snapshot()
+            self.compact()
+
+    def compact(self) -> None:
+        """Write every table that grows by a folder per batch as one, without withdrawn lines."""
+        store, grown = self.store, {name for name, folders in self.store.state()[1].items() if len(folders) > 1}
+        lines = {name for name, schema in store.tables.items() if {"order_id", *FILE_ORDER} <= set(schema.fieldNames())}
+        if store.state()[1].get("withdrawn"):
+            grown |= lines
+        rows = {name: current(store, name) if name in lines else store.table(name) for name in grown - {"withdrawn"}}
+        replaced = {name: store.stage(name, table) for name, table in rows.items()}
+        if "withdrawn" in grown:
+            replaced["withdrawn"] = store.stage("withdrawn", store.spark.createDataFrame([], WITHDRAWN))
+        store.publish(replaced=replaced)
+        store.snapshot()
 
     def run(self, stream: DataFrame, until_caught_up: bool = True) -> StreamingQuery:
         """Start the job on ``stream``; with ``until_caught_up`` it stops once all input is processed."""
@@ -390,7 +400,7 @@ class SalesStream:
 
     def clean_sales(self) -> DataFrame:
         """The clean sales table: one row per kept order id with a readable date."""
-        return self.store.table("sales")
+        return current(self.store, "sales")
 
     def quarantined(self) -> DataFrame:
-        return self.store.table("quarantine")
+        return current(self.store, "quarantine")

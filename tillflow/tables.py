@@ -9,6 +9,9 @@ table's folders.  Each version is a single small Parquet file written in
 one task, so it appears completely or not at all; readers replay the log
 up to its highest version.  A writer that stops before publishing leaves
 the previous state untouched, and published folders are never modified.
+Other outputs, such as CSV folders, can be published in the same version under
+names of their own; a later version replaces them and :meth:`TableSet.location`
+tells where the current one lies.
 A version can carry a ``tag`` (such as a stream's batch id) so that a
 replayed batch can see that it was already published.  One writer at a
 time.
@@ -100,6 +103,11 @@ class TableSet:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def location(self, name: str) -> str:
+        """The folder of a table or other output that consists of one."""
+        (path,) = self.state()[1][name]
+        return path
+
     def row_counts(self) -> DataFrame:
         """``(table_name, row_count)`` for every table of the set."""
         parts = [
@@ -142,19 +150,21 @@ class TableSet:
         """
         version, folders = self.state()
         new = version + 1
-        rows = [(new, name, path, "snapshot", None) for name in self.tables for path in (folders.get(name) or [None])]
+        names = [*self.tables, *(name for name in folders if name not in self.tables)]
+        rows = [(new, name, path, "snapshot", None) for name in names for path in (folders.get(name) or [None])]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         self.refresh()
         return new
 
-    def compact(self, name: str, files: int | None = None) -> int:
+    def compact(self, name: str, files: int | None = None, schema: StructType | None = None) -> int:
         """Rewrite table ``name`` as one folder of ``files`` files and publish it as a replace.
 
         Streams add a folder per micro-batch; compacting keeps listings and
         scans cheap.  The rows are unchanged, and the replaced folders stay
-        on disk (readers of older versions may still use them).
+        on disk (readers of older versions may still use them).  ``schema``
+        names stored columns beyond the table's own.
         """
-        rows = self.table(name)
+        rows = self.table(name, schema)
         if files:
             rows = rows.repartition(files)
         return self.publish(replaced={name: self.stage(name, rows)})
