@@ -153,24 +153,49 @@ def test_quality_counts_and_verdict(spark, docs):
     assert found[11].kept and not found[90].kept and not found[7].kept
 
 
+ENGLISH = "the of and to in a is that for it as was with be by on not he his this"
+ITALIAN = "di e il la che in a per un del non sono una con si da come le dei nel"
+
+
 def _sentences(common: str, n: int) -> str:
     """Made-up running text: every third word is a common one."""
     return " ".join(str(RNG.choice(common.split() if i % 3 == 0 else WORDS)) for i in range(n))
 
 
 def test_long_texts_without_common_words_are_not_kept(spark):
-    english = quality.COMMON_WORDS["en"]
-    rows = [(i, _sentences(english, 300), "en") for i in range(30)]
-    rows += [(100, _prose(1000), "en"), (101, _prose(1000), "it"), (102, _sentences(english, 60), "en")]
+    rows = [(i, _sentences(ENGLISH, 300), "en") for i in range(30)]
+    rows += [(i, _sentences(ITALIAN, 300), "it") for i in range(30, 60)]
+    rows += [(100, _prose(1000), "en"), (101, _prose(1000), "it"), (102, _sentences(ENGLISH, 60), "en"), (103, _prose(1000), None)]
+    rows += [(104, _sentences(ITALIAN, 200), None), (105, _sentences(ITALIAN, 200), "en"), (106, "et ord", "da")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in quality.with_verdict(quality.measures(docs)).collect()}
-    assert [i for i, row in found.items() if not row.kept] == [100]
+    assert sorted(i for i, row in found.items() if not row.kept) == [100, 101, 103, 105, 106]
+    alone = quality.with_verdict(quality.measures(docs.where("doc_id = 101"))).first()
+    assert alone.kept and alone.word_distance is None
+    assert set(quality.common_words(docs)["it"]) == set(ITALIAN.split())
+
+
+def test_distances_equal_the_formula(spark):
+    rows = [(i, _sentences(ENGLISH, 80 + i), "en") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    common = quality.common_words(docs)["en"]
+
+    def bins(text: str) -> np.ndarray:
+        words = text.lower().split()
+        return np.array([*(words.count(word) for word in common), sum(word not in common for word in words)], float)
+
+    own = {i: bins(text) for i, text, _ in rows}
+    for row in quality.with_verdict(quality.measures(docs)).collect():
+        p, q = own[row.doc_id], sum(own.values()) - own[row.doc_id]
+        p, q = p / p.sum(), q / q.sum()
+        entropy = lambda x: -sum(v * np.log2(v) for v in x if v)
+        assert row.word_distance == pytest.approx(np.sqrt(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2), abs=1e-9)
 
 
 def test_letters_are_held_against_texts_of_the_same_language(spark):
-    english, alphabet = quality.COMMON_WORDS["en"], [chr(code) for code in range(0x5D0, 0x5EB)]
+    alphabet = [chr(code) for code in range(0x5D0, 0x5EB)]
     hebrew = lambda: " ".join("".join(RNG.choice(alphabet, RNG.integers(2, 9))) for _ in range(120))  # made-up words
-    rows = [(i, _sentences(english, 120), "en") for i in range(40)] + [(i, hebrew(), "he") for i in range(40, 80)]
+    rows = [(i, _sentences(ENGLISH, 300), "en") for i in range(40)] + [(i, hebrew(), "he") for i in range(40, 80)]
     rows += [(90, hebrew(), None), (91, hebrew(), "en"), (92, " ".join(map(str, range(10**6, 10**6 + 120))), "he")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in quality.with_verdict(quality.measures(docs)).collect()}
@@ -214,7 +239,7 @@ def test_largest_products_equal_brute_force(spark):
     vectors = [RNG.normal(size=8).tolist() for _ in range(300)]
     vectors[5] = vectors[6] = vectors[7]
     vectors += [None, [1.0, None], [float("nan")] * 8, [float("inf")] * 8, [], [2.0]]
-    df = spark.createDataFrame(list(enumerate(vectors)), "id long, v array<float>")
+    df = spark.createDataFrame([*enumerate(vectors), (None, [9.0] * 8)], "id long, v array<float>")
     got = topk.top_inner_products(topk.integer_vectors(df, "v"), F.col("id") % 7 == 0, 5, "id", "v").collect()
     whole = {i: np.floor(64 * np.array(np.float32(v + [0.0] * (8 - len(v))), float)) for i, v in enumerate(vectors) if i < 300 or i > 303}
     expected = []
@@ -222,3 +247,4 @@ def test_largest_products_equal_brute_force(spark):
         best = sorted((-int(whole[i] @ v), j) for j, v in whole.items() if j != i)[:5]
         expected += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(best)]
     assert sorted(map(tuple, got)) == sorted(expected)
+    assert topk.top_inner_products(topk.integer_vectors(df.limit(0), "v"), F.col("id") % 7 == 0, 5, "id", "v").count() == 0

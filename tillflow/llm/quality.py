@@ -2,18 +2,19 @@
 
 A document of running text uses letters, capitals, digits and signs about as
 often as other texts of its language do, and so it is with the most common
-words.  Each document's histograms are compared with those of its language
-by the Jensen-Shannon distance (0: the same, 1: nothing in common).  The
-references are sums over all documents of a language.  All words that are
-not common share one bin, so a text without common words stands out too.
+words.  Each document's histograms are compared with those of all other
+documents of its language by the Jensen-Shannon distance (0: the same, 1:
+nothing in common).  The common words of a language are counted over all its
+documents.  All other words share one bin, so a text without common words
+stands out too.
+
+Every language of the table has references.  A text without a language goes
+to the nearest of them.  The only document of a language has nothing to be
+held against and passes both tests.
 
 Short texts have rough histograms: letters are compared from a least length
-on, and below ``STEADY_WORDS`` words the limit for common words is wider.
-A text without a language that has few common words may be in any language;
-its words are not compared.
-Every language of the table has a reference for its letters, and those of
-``COMMON_WORDS`` have one for their words; texts in other languages are not
-held against it.  Texts without a language go to the nearest reference.
+on, and where the document or its reference has few words or characters the
+limit is wider.
 Counts that need no reference (symbols, repeated lines and phrases) are
 columns of their own.  All of it is built from Spark SQL functions.
 
@@ -22,7 +23,9 @@ Null texts count as empty: no words, not kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.tables import SEPARATORS, materialize
@@ -30,34 +33,43 @@ from tillflow.llm.tables import SEPARATORS, materialize
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MIN_CHARS = 200
-MIN_COMMON = 40
 MAX_CHAR_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.26
+MAX_WORD_DISTANCE = 0.28
 STEADY_WORDS = 100
+COMMON_WORDS = 20
+SPACE = SEPARATORS.replace(" ", r"\x20")
 CHAR_CLASSES = ("small", "other_letters", "digits", "stops", "signs")
 
-# The most frequent words of written text by language.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "en": "the of and to in a is that for it as was with be by on not he his this are or",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au",
-}
-
 
 def _without(text: Column, characters: str) -> Column:
     return F.regexp_replace(text, f"[{characters}]+", "")
 
 
-def _times(items: Column, words: str) -> Column:
-    """How often each of ``words`` is among the items, in their order."""
-    return F.transform(F.array(*map(F.lit, words.split())), lambda word: F.size(F.filter(items, lambda x: x == word)))
+def common_words(docs: DataFrame, n: int = COMMON_WORDS) -> dict[str, list[str]]:
+    """The ``n`` most frequent words of every language, in lower case, over all its documents.
 
+    Each task passes on at most ``n`` words of a language, and the driver gets ``n`` rows per language.
+    """
+    words = docs.where("lang IS NOT NULL").select("lang", F.explode(F.split(F.lower("text"), f"[{SPACE}]+")).alias("word"))
+    counts = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"^\p{L}+$"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    found: dict[str, list[str]] = {}
+    for row in counts.withColumn("nth", nth).where(F.col("nth") <= n).orderBy("lang", "nth").collect():
+        found.setdefault(row.lang, []).append(row.word)
+    # A language with fewer words is filled up with empty ones, which no text has.
+    return {lang: words + [""] * (n - len(words)) for lang, words in found.items()}
 
-def _word_bins(items: Column, n_words: Column, words: str) -> Column:
+
+def _word_bins(items: Column, n_words: Column, words: Column) -> Column:
     """How often each of ``words`` is among the items and, last, how many of all words are none of them."""
+    times = F.transform(words, lambda word: F.size(items) - F.size(F.array_remove(items, word)))
     others = lambda counts: n_words - F.aggregate(counts, F.lit(0), lambda sum_, x: sum_ + x)
-    return F.get(F.transform(F.array(_times(items, words)), lambda counts: F.concat(counts, F.array(others(counts)))), F.lit(0))
+    return F.get(F.transform(F.array(times), lambda counts: F.concat(counts, F.array(others(counts)))), F.lit(0))
+
+
+def _of_language(by_lang: Column) -> Column:
+    """The entry of the document's language, or all where it has none."""
+    return F.when(F.col("lang").isNull(), by_lang).otherwise(F.map_filter(by_lang, lambda lang, _: lang == F.col("lang")))
 
 
 def repeated_words(words: Column) -> Column:
@@ -93,16 +105,18 @@ def repeated_words(words: Column) -> Column:
 
 def measures(docs: DataFrame) -> DataFrame:
     """Counts of every row of ``doc_id, text, lang``, stored: the basic ones and both histograms."""
-    space = SEPARATORS.replace(" ", r"\x20")
-    every_common = sorted({form for words in COMMON_WORDS.values() for word in words.split() for form in (word, word.capitalize())})
+    by_lang = common_words(docs)
+    every_common = sorted({form for words in by_lang.values() for word in words for form in (word, word.capitalize(), word.upper())})
+    lists = [F.array(*map(F.lit, part)) if isinstance(part, list) else F.lit(part) for entry in by_lang.items() for part in entry]
+    lists = F.create_map(*lists) if lists else F.lit(None).cast("map<string, array<string>>")
     text = F.coalesce("text", F.lit(""))
-    has_word = lambda line: line.rlike(f"[^{space}]")
+    has_word = lambda line: line.rlike(f"[^{SPACE}]")
     df = docs.select("doc_id", "lang", text.alias("text"))
-    df = df.withColumn("words", F.filter(F.split("text", f"[{space}]+"), lambda word: word != ""))
+    df = df.withColumn("words", F.filter(F.split("text", f"[{SPACE}]+"), lambda word: word != ""))
     df = df.withColumn("lines", F.filter(F.split("text", "\n"), has_word))
     # Strip one class after the other; what each step takes away is its count.
     df = df.withColumn("no_small", _without(F.col("text"), r"\p{Ll}"))
-    df = df.withColumn("no_space", _without(F.col("no_small"), space))
+    df = df.withColumn("no_space", _without(F.col("no_small"), SPACE))
     df = df.withColumn("no_letters", _without(F.col("no_space"), r"\p{L}"))
     df = df.withColumn("no_digits", _without(F.col("no_letters"), r"\p{Nd}"))
     df = df.withColumn("signs", _without(F.col("no_digits"), r".,;:!?'\"()\-"))
@@ -121,61 +135,70 @@ def measures(docs: DataFrame) -> DataFrame:
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("words")).alias("n_repeat_words"),
             F.array(took[0], *took[2:], n["signs"]).alias("chars"),
-            F.struct(*(_word_bins(F.col("common"), F.size("words"), words).alias(lang) for lang, words in COMMON_WORDS.items())).alias("common"),
+            F.transform_values(_of_language(lists), lambda _, words: _word_bins(F.col("common"), F.size("words"), words)).alias("common"),
         ),
         "text-measures",
     )
 
 
-def _sums(counts: Column, size: int) -> Column:
-    return F.array(*(F.sum(F.get(counts, F.lit(i))).cast("double") for i in range(size)))
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda sum_, x: sum_ + x)
+
 
+def divergence(counts: Column, reference: Column) -> Column:
+    """The Jensen-Shannon distance between two histograms; null if one is empty."""
+    half = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+    both = lambda p, q: half(p, q) + half(q, p)
+    parts = lambda n: F.zip_with(counts, reference, lambda x, y: both(x / n.own, y / n.other))
+    distance = lambda n: F.when((n.own > 0) & (n.other > 0), F.sqrt(F.greatest(F.lit(0.0), _total(parts(n)) / 2)))
+    # Bound to a name by transform, so that the totals are made once.
+    totals = F.array(F.struct(_total(counts).alias("own"), _total(reference).alias("other")))
+    return F.get(F.transform(totals, distance), F.lit(0))
 
-def _shares(counts: list[float]) -> Column:
-    total = sum(counts)
-    return F.array(*(F.lit(x / total) for x in counts))
 
+def _nearest(references: Column, own: Callable[[Column], Column]) -> Column:
+    """``distance`` and size ``n`` of the nearest reference; a labelled document's own counts are taken out of it."""
 
-def divergence(counts: Column, shares: Column) -> Column:
-    """The Jensen-Shannon distance between a histogram and a reference; null for an empty one."""
-    own = F.aggregate(counts, F.lit(0.0), lambda sum_, x: sum_ + x)
-    half = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    parts = F.zip_with(counts, shares, lambda x, q: half(x / own, q) + half(q, x / own))
-    return F.when(own > 0, F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda sum_, x: sum_ + x) / 2)))
+    def compare(entry: Column) -> Column:
+        counts = own(entry.key)
+        others = F.zip_with(entry.value, counts, lambda all_, x: F.when(F.col("lang").isNull(), all_).otherwise(all_ - x))
+        return F.struct(divergence(counts, others).alias("distance"), _total(others).alias("n"))
+
+    found = F.transform(F.map_entries(_of_language(references)), compare)
+    return F.array_min(F.filter(found, lambda x: x.distance.isNotNull()))
+
+
+def _strays(nearest: Column, n: Column, limit: float, steady: int) -> Column:
+    """Whether a sample of ``n`` is further from its reference than ``limit``.
+
+    How far samples stray from their source falls with the square root of their size.
+    """
+    size = F.least(n * nearest.n / (n + nearest.n), F.lit(steady))
+    return F.coalesce(nearest.distance > limit * F.sqrt(steady / size), F.lit(False))
 
 
 def with_verdict(found: DataFrame) -> DataFrame:
     """Add ``base_failed``, both distances and ``kept`` to the rows of ``measures``."""
-    sums = {
-        # One row per language.
-        row.lang: row
-        for row in found.where("lang IS NOT NULL")
-        .groupBy("lang")
-        .agg(
-            _sums(F.col("chars"), len(CHAR_CLASSES)).alias("chars"),
-            *(_sums(F.col("common")[lang], len(words.split()) + 1).alias(f"words_{lang}") for lang, words in COMMON_WORDS.items()),
-        )
-        .collect()
-    }
-    chars = [part for lang, row in sums.items() if sum(row.chars) for part in (F.lit(lang), _shares(row.chars))]
-    by_lang = F.create_map(*chars) if chars else F.lit(None).cast("map<string, array<double>>")
-    references = F.when(F.col("lang").isNull(), F.map_values(by_lang)).otherwise(F.array(F.try_element_at(by_lang, F.col("lang"))))
-    char_distance = F.array_min(F.transform(references, lambda shares: divergence(F.col("chars"), shares)))
-    words = [
-        F.when(F.coalesce(F.col("lang") == lang, F.lit(True)), divergence(F.col("common")[lang], _shares(sums[lang][f"words_{lang}"])))
-        for lang in COMMON_WORDS
-        if lang in sums and sum(sums[lang][f"words_{lang}"])
-    ]
-    word_distance = F.least(*words, F.lit(None).cast("double"), F.lit(None).cast("double"))
-    n_common = F.col("n_words") - F.least(*(F.element_at(F.col("common")[lang], -1) for lang in COMMON_WORDS))
-    # How far a sample strays from its source falls with the square root of its size.
-    max_words = MAX_WORD_DISTANCE * F.sqrt(STEADY_WORDS / F.least(F.greatest("n_words", F.lit(1)), F.lit(STEADY_WORDS)))
+    labelled = found.where("lang IS NOT NULL").withColumn("common", F.element_at("common", F.col("lang")))
+    sums = lambda name, size: F.array(*(F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)).cast("double") for i in range(size)))
+    # One row per language.
+    rows = labelled.groupBy("lang").agg(sums("chars", len(CHAR_CLASSES)).alias("chars"), sums("common", COMMON_WORDS + 1).alias("common")).collect()
+
+    def references(name: str) -> Column:
+        parts = [part for row in rows for part in (F.lit(row.lang), F.array(*map(F.lit, row[name])))]
+        return F.create_map(*parts) if parts else F.lit(None).cast("map<string, array<double>>")
+
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
-    odd_chars = (F.col("word_chars") >= MIN_CHARS) & (F.coalesce("char_distance", F.lit(0.0)) > MAX_CHAR_DISTANCE)
-    odd_words = (F.col("lang").isNotNull() | (n_common >= MIN_COMMON)) & (F.coalesce("word_distance", F.lit(0.0)) > max_words)
-    return (
+    found = (
         found.withColumn("base_failed", failed)
-        .withColumn("char_distance", char_distance)
-        .withColumn("word_distance", word_distance)
+        .withColumn("letters", _nearest(references("chars"), lambda _: F.col("chars")))
+        .withColumn("words", _nearest(references("common"), lambda lang: F.element_at("common", lang)))
+    )
+    odd_chars = (F.col("word_chars") >= MIN_CHARS) & _strays(F.col("letters"), F.col("word_chars"), MAX_CHAR_DISTANCE, MIN_CHARS)
+    odd_words = _strays(F.col("words"), F.col("n_words"), MAX_WORD_DISTANCE, STEADY_WORDS)
+    return (
+        found.withColumn("char_distance", F.col("letters.distance"))
+        .withColumn("word_distance", F.col("words.distance"))
         .withColumn("kept", ~F.col("base_failed") & ~odd_chars & ~odd_words)
+        .drop("letters", "words")
     )
