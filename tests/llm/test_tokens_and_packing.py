@@ -31,6 +31,10 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, docs):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     bpe = ByteBpe(spark, path)
+    ids = docs.select(bpe.encode(F.col("text")).alias("ids"))
+    plan = ids.select(F.size("ids"), bpe.decode(F.col("ids")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(text") == 1
+    assert docs.limit(0).select(bpe.decode(bpe.encode(F.col("text")))).count() == 0
     rows = docs.withColumn("ids", bpe.encode(F.col("text"))).withColumn("back", bpe.decode(F.col("ids"))).collect()
     for row in rows:
         assert row.ids == (None if row.text is None else plain.encode_ordinary(row.text))

@@ -77,7 +77,8 @@ class ByteBpe:
                 ends[row + 1] = ends[row] + n
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
-        return encode(text)
+        # Spark may repeat a deterministic function wherever its result is used, such as inside decode.
+        return encode.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a column of token ids stands for: binary."""

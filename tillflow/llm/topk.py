@@ -11,7 +11,8 @@ alone cannot reach it the block is done.
 
 Vectors that are null or hold null or non-finite components take no part.
 Shorter vectors count as padded with zeros.  Repeated rows are candidates
-and queries of their own.  Equal scores go to the smaller id.
+and queries of their own.  Equal scores go to the smaller id.  Rows without
+an id take no part.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_: str, v
 
     Returns ``query_id, rank, <id_>, score``, with ``rank`` from 1.
     """
-    rows = vectors.select(
+    rows = vectors.where(F.col(id_).isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_).alias("id"), F.col(vector).alias("v"),
         is_query.alias("asks"),
     )
