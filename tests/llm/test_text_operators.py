@@ -136,6 +136,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_very_common_key_is_split_and_loses_no_link(spark):
+    same_left = RNG.integers(0, 1 << 40, 6000, dtype=np.int64) << 23 | 5
+    near = same_left[:50] ^ (1 << 24) ^ (1 << 37) ^ (1 << 50) ^ (1 << 61)
+    prints = spark.createDataFrame([(i, int(x)) for i, x in enumerate([*same_left, *near])], "node long, print long")
+    keyed = prints.select(F.lit(5).cast("long").alias("key"), "print", "node").repartition(4)
+    finer = simhash.split_common_keys(keyed)
+    assert finer.groupBy("key").count().agg(F.max("count")).first()[0] < 100
+    assert simhash.split_common_keys(keyed, 10_000).count() == 6050
+    links = {tuple(sorted(row)) for row in simhash.near_links(prints).collect()}
+    assert {(i, 6000 + i) for i in range(50)} <= links
+
+
 def test_quality_counts_and_verdict(spark, docs):
     junk = " ".join(f"{word}$$$ ###" for word in WORDS[:150])
     rows = docs.select("doc_id", "text", F.lit("en").alias("lang"))
@@ -220,6 +232,12 @@ def test_every_label_is_learned(spark):
     assert sorted(code for family in model.families for code in family) == labels
 
 
+def test_samples_are_bounded_and_copies_count_once(spark):
+    rows = [(f"text {i}", "en") for i in range(5000)] + [("a copy", "en")] * 3000 + [("ein Text", "de")] * 2
+    found = Counter(r.lang for r in langid.sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect())
+    assert 100 <= found["en"] < 200 and found["de"] == 1
+
+
 def test_personal_data_patterns_and_model(spark):
     # Invented people and numbers.
     text = "Mail a.b@c.de_x@y.org, call +1 (555) 010-9999 from 10.0.0.256 or 10.0.0.25. Card 4111 1111 1111 1111; ask Dr. Susan Lee, ssn 521-12-9087."

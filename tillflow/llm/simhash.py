@@ -16,7 +16,9 @@ into two such words and a rest of 18 bits.  If at most 4 bits differ, then
 and each case has its keys, made of the codewords near a word.  Fingerprints
 with a common key are compared bit by bit.  Each is there once, however many
 documents share it, and what a key gathers is passed on as one tree of
-links, not as all its pairs.
+links, not as all its pairs.  Where a key gathers very many, they are told
+apart once more: near fingerprints are equal in every fifth bit from one of
+the first five on.
 
 Null texts and texts without a word have the fingerprint 0 and are linked
 like any other; texts shorter than a shingle count as one shingle.
@@ -44,6 +46,7 @@ SEED = 42
 GENERATOR = 0xAE3  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, of the (23, 12) Golay code
 CHUNK = 1 << 16
 SMALL_GROUP = 32
+MANY = 2048
 
 
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
@@ -158,6 +161,22 @@ def trees(keys: np.ndarray, prints: np.ndarray, nodes: np.ndarray) -> tuple[np.n
     return nodes[linked], nodes[root[linked]]
 
 
+def split_common_keys(keyed: DataFrame, many: int = MANY) -> DataFrame:
+    """Give rows (``key, print, node``) whose key gathers over ``many`` a finer key for each of ``MAX_BITS + 1`` parts of the print.
+
+    Two prints that differ in up to ``MAX_BITS`` bits are equal in one of the parts, so they still meet.  A part's
+    bits lie spread over the print, because those that made the common key tell nothing apart.
+    """
+    common = keyed.groupBy("key").count().where(F.col("count") > many).select("key", F.lit(True).alias("common"))
+    if common.isEmpty():
+        return keyed
+    parts = np.array([sum(1 << bit for bit in range(i, 64, MAX_BITS + 1)) for i in range(MAX_BITS + 1)], np.uint64)
+    part = lambda bits: F.col("print").bitwiseAND(F.lit(bits))
+    finer = F.array(*(F.xxhash64("key", F.lit(i), part(bits)) for i, bits in enumerate(parts.view(np.int64).tolist())))
+    keys = F.when(F.col("common"), finer).otherwise(F.array("key"))
+    return keyed.join(common, "key", "left").select(F.explode(keys).alias("key"), "print", "node")
+
+
 def near_links(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` between the nodes of distinct fingerprints (``node, print``)."""
 
@@ -185,7 +204,7 @@ def near_links(prints: DataFrame) -> DataFrame:
         if held:
             yield linked([np.concatenate(x) for x in zip(*held, strict=True)])
 
-    keyed = prints.select("node", "print").mapInArrow(spread, "key long, print long, node long")
+    keyed = split_common_keys(prints.select("node", "print").mapInArrow(spread, "key long, print long, node long"))
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
 
 
