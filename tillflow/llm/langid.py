@@ -6,9 +6,11 @@ linear support vector machine, and the language that wins most of its
 pairs is the answer.  All of them look at hashed letter pairs and triples
 of the whole text.
 
-Fitting learns every label.  It takes at most ``per_language`` labelled
-documents of each language, and fewer where there are so many languages that
-this would be over ``MAX_SAMPLE`` in all, picked by a hash of the id.  Their feature rows go to the driver; everything else stays on executors.
+Fitting learns every label.  It takes about ``per_language`` different
+labelled texts of each language, and fewer where there are so many languages
+that this would be over ``MAX_SAMPLE`` in all, picked by a hash of the text.
+Their feature rows go to the driver (16 KB each); everything else stays on
+executors.
 
 Texts that are null or have no letter are ``und`` with score 0.  Rows with
 a null label are never learned from.
@@ -22,14 +24,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 UNDETERMINED = "und"
 FEATURES = 4096
 PER_LANGUAGE = 600
-MAX_SAMPLE = 60_000
+MAX_SAMPLE = 20_000
 STEEPNESS = 6.0
 
 # ISO 639-1 codes by family; a language that is not listed is a family of its own.
@@ -148,22 +150,31 @@ class LanguageModel:
         return predict(text)
 
 
+def sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` different texts of every language (``lang, text``), or all if it has fewer.
+
+    A text is taken if its hash lies below its language's threshold, so no task has to gather a language.
+    The thresholds leave room for chance: a language with any text is never left out.
+    """
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()  # a row per label
+    wanted = per_language + 3 * per_language**0.5 + 9
+    shares = [part for row in counts for part in (F.lit(row.lang), F.lit(min(1.0, wanted / max(1, row.n))))]
+    share = F.element_at(F.create_map(*shares), F.col("lang")) if shares else F.lit(0.0)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    return labelled.where(place < share).dropDuplicates(["lang", "text"]).select("lang", "text")
+
+
 def fit(labelled: DataFrame, families: dict[str, str] = FAMILIES, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from the columns ``doc_id, text, lang`` of labelled documents."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    """Learn from the columns ``text, lang`` of labelled documents."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     languages = labelled.select("lang").distinct().count()
     per_language = min(per_language, max(1, MAX_SAMPLE // max(1, languages)))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = labelled.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= per_language)
-    picked = picked.select("doc_id").distinct()
 
     @arrow_udf("binary")
     def row_of(texts: pa.Array) -> pa.Array:
         return pa.array([features([text.as_py()])[0].tobytes() for text in texts], pa.binary())
 
-    # At most MAX_SAMPLE ids, or one per language.
-    sample = labelled.join(F.broadcast(picked), "doc_id", "left_semi").select("lang", row_of("text").alias("row"))
-    found = sample.toArrow()
+    found = sample(labelled, per_language).select("lang", row_of("text").alias("row")).toArrow()
     lang = np.array(found["lang"].to_pylist(), object)
     x = np.frombuffer(b"".join(found["row"].to_pylist()), np.float32).reshape(-1, FEATURES)
 
