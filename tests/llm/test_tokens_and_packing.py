@@ -110,3 +110,12 @@ def test_a_damaged_record_is_noticed():
     member = zlib.decompress(warc.page_record(row, "2024-01-01T00:00:00Z"), 31)
     with pytest.raises(ValueError, match="does not match"):
         warc.parse_record(bytearray(member))
+
+
+def test_repeated_pages_and_addresses_of_archives(spark, scratch):
+    rows = [(1, None, "x" * 200), (1, None, "x" * 200), (2, None, "x" * 200), (2, None, "x" * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(warc.with_revisits(pages), f"file://{scratch}/again"))
+    got = sorted((r.page_id, r.record_type, r.refers_to or 0) for r in found.collect())
+    assert got == [(1, "response", 0)] * 2 + [(2, "revisit", 1)] * 2
+    assert warc.arrow_uri("s3a://bucket/a") == "s3://bucket/a" and warc.arrow_uri("file:///s3a://b") == "file:///s3a://b"

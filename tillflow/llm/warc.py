@@ -10,13 +10,14 @@ the payload against the digest stored with it.  A damaged record raises an
 error that names the archive.
 
 Null pages are written with an empty payload and a null url as
-``urn:page:<id>``.  Repeated rows give repeated records: one response, the
-rest revisits of it.
+``urn:page:<id>``.  Repeated rows of a page give repeated records of the same
+type: a revisit always points to another page.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -41,6 +42,16 @@ RECORDS = pa.schema([
 ])
 
 
+def arrow_uri(uri: str) -> str:
+    """A folder's address as the file library spells it: Hadoop's names for S3 are unknown there."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
+
+
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Add ``digest``, and ``first_id`` where an equal payload of a smaller page is stored.
 
@@ -81,7 +92,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     captured = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_store(folder)
         store.create_dir(base, recursive=True)
         rows = (row for batch in batches for at in range(0, batch.num_rows, 200) for row in batch[at : at + 200].to_pylist())
         row = next(rows, None)
@@ -167,7 +178,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch["archive"].to_pylist():
-                store, path = fs.FileSystem.from_uri(uri)
+                store, path = file_store(uri)
                 rows, held = [], 0
                 with store.open_input_stream(path, compression=None) as file:
                     try:
