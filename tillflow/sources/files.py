@@ -77,12 +77,13 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed sales CSV drops as landing lines.
 
     Each file is one landing file: ``source_file`` is its path, the arrival
-    time is the file's modification time, and ``line_no`` counts lines from
-    the header (line 1).  Malformed values fail the read.
+    time is the file's modification time, and ``line_no`` counts all lines
+    from the header (line 1), blank ones too.  Malformed values fail the read.
     """
-    raw = spark.read.schema(schemas.SALES_CSV).option("header", True).option("mode", "FAILFAST").csv(path)
-    raw = _with_provenance(raw, schemas.SALES_CSV.fieldNames(), "ingested_at")
-    return _number_lines(raw, 2).select(*schemas.SALES_FEED.fieldNames())
+    lines = _number_lines(_with_provenance(spark.read.text(path), ["value"], "ingested_at"), 1)
+    sale = F.from_csv("value", schemas.SALES_CSV.toDDL(), {"mode": "FAILFAST"})
+    found = lines.where((F.col("line_no") > 1) & (F.trim("value") != "")).withColumn("sale", sale)
+    return found.select("sale.*", "source_file", "line_no", "ingested_at").select(*schemas.SALES_FEED.fieldNames())
 
 
 def read_users_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
