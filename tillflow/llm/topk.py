@@ -108,7 +108,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_: str, v
     blocks, query_blocks = -(-size.n // BLOCK) or 1, -(-size.q // QUERY_BLOCK) or 1
     mixed = F.xxhash64("row")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = rows.select("row", "id", "v", F.pmod(mixed, F.lit(blocks)).cast("int").alias("block"),
+    # Columns of their own: Spark drops shared ones from one side when only rows are counted.
+    own = [F.col(name).alias(name) for name in ("row", "id", "v")]
+    candidates = rows.select(*own, F.pmod(mixed, F.lit(blocks)).cast("int").alias("block"),
                              every(query_blocks).alias("asked"))
     queries = rows.where("asks").select("row", "id", "v", every(blocks).alias("block"),
                                         F.pmod(mixed, F.lit(query_blocks)).cast("int").alias("asked"))
