@@ -258,7 +258,9 @@ def test_largest_products_equal_brute_force(spark):
     vectors[5] = vectors[6] = vectors[7]
     vectors += [None, [1.0, None], [float("nan")] * 8, [float("inf")] * 8, [], [2.0]]
     df = spark.createDataFrame([*enumerate(vectors), (None, [9.0] * 8)], "id long, v array<float>")
-    got = topk.top_inner_products(topk.integer_vectors(df, "v"), F.col("id") % 7 == 0, 5, "id", "v").collect()
+    best = topk.top_inner_products(topk.integer_vectors(df, "v"), F.col("id") % 7 == 0, 5, "id", "v")
+    got = best.collect()
+    assert best.count() == len(got)
     whole = {i: np.floor(64 * np.array(np.float32(v + [0.0] * (8 - len(v))), float)) for i, v in enumerate(vectors) if i < 300 or i > 303}
     expected = []
     for i in (i for i in whole if i % 7 == 0):
