@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -106,6 +107,7 @@ def test_whole_run_leaves_the_extract_and_five_reports(spark, data_root, scratch
     run = pipeline.run_load(spark, feed, docs, obs, Warehouse(spark, f"{scratch}/wh"), f"{scratch}/run")
     kept = spark.read.parquet(run.clean_sales).withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd"))
     assert export.read_csv(spark, run.extract, export.EXTRACT_SCHEMA).count() == kept.count() > 0
+    assert {name.split(".", 1)[1] for name in os.listdir(run.extract) if name.startswith("part-")} == {"csv.gz"}
     expected = export.report_tables(kept, users.current_users(docs), weather.weather_by_coordinate(obs))
     for name in export.FILE_REPORTS:
         found = export.read_csv(spark, f"{run.reports}/{name}", expected[name].schema)
