@@ -52,6 +52,15 @@ def test_first_line_wins_across_batches_and_redelivered_files_are_skipped(spark,
     assert totals == {7: 21.0, 8: 5.0, 9: 3.0}
 
 
+def test_first_lines_are_kept_on_disk_whatever_the_session_uses(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    _arrive(spark, f"{scratch}/landing", FIRST, 1_000_000_000)
+    job = _run(spark, f"{scratch}/job", f"{scratch}/landing")
+    assert spark.conf.get(setting) == before
+    assert glob.glob(f"{job.checkpoint}/state/0/0/*.zip")  # as RocksDB stores them
+
+
 def test_a_replayed_batch_changes_nothing(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/job"
     _arrive(spark, landing, FIRST, 1_000_000_000)
