@@ -57,8 +57,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return packing.pack(packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Tokenize the documents and give every piece its place in a training sequence of its own language."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = docs.withColumn("lang", F.coalesce("lang", F.lit(langid.UNDETERMINED)))
+    return packing.pack(packing.token_pieces(docs, vocabulary, by="lang"), by="lang")
 
 
 STAGES = [

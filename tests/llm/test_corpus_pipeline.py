@@ -29,3 +29,18 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     labelled = docs.union(spark.createDataFrame([(5, "more words", "en")], docs.schema))
     left = corpus_pipeline.identify_languages(spark, labelled, "").collect()
     assert sorted((r.doc_id, r.lang) for r in left) == [(1, "en"), (4, "en"), (5, "en")]
+
+
+def test_no_sequence_mixes_languages(spark):
+    langs = ["en", "de", None, "fr"]
+    rows = [(i, _text(), langs[i % 4]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted((p.doc_id, p.lang) for p in pieces) == [(i, langs[i % 4] or "und") for i in range(40)]
+    sequences = {}
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        lang, end = sequences.get(p.sequence_id, (p.lang, 0))
+        assert (lang, end) == (p.lang, p.offset)
+        sequences[p.sequence_id] = lang, end + p.length
+    assert max(end for _, end in sequences.values()) <= 4096
+    assert len(sequences) < 40

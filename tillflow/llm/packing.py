@@ -102,19 +102,22 @@ def _tokenizer(definition: bytes) -> WordTokenizer:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = CAPACITY, keep_ids: bool = False
+    docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = CAPACITY, keep_ids: bool = False, by: str | None = None
 ) -> DataFrame:
     """Tokenize ``doc_id, text`` and cut documents longer than ``capacity``.
 
     Returns a stored table with a row per piece: ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32``, with ``keep_ids`` the ids as
     little-endian 32-bit integers, and ``part`` and ``nth``, which number
-    the pieces of one length within the task that made them.
+    the pieces of one length within the task that made them.  ``by`` names a
+    text column without nulls to keep, so that :func:`pack` can tell its values apart.
     """
     with open(tokenizer_path, "rb") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = dict(docs.dtypes)["doc_id"]
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, part int, nth long"
+    if by:
+        schema += f", `{by}` string"
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +126,15 @@ def token_pieces(
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 texts = batch["text"][at : at + 500].fill_null("").to_pylist()
-                for doc_id, ids in zip(batch["doc_id"][at : at + 500].to_pylist(), tokenizer.encode(texts), strict=True):
+                groups = [(value,) for value in batch[by][at : at + 500].to_pylist()] if by else [()] * len(texts)
+                doc_ids = batch["doc_id"][at : at + 500].to_pylist()
+                for doc_id, group, ids in zip(doc_ids, groups, tokenizer.encode(texts), strict=True):
                     tokens = ids + end
                     for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
                         own = tokens[start : start + 4 * capacity]
                         length = len(own) // 4
-                        rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), part, seen[length], own))
-                        seen[length] += 1
+                        rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), part, seen[group, length], *group, own))
+                        seen[group, length] += 1
                 columns = list(zip(*rows, strict=True))
                 if not keep_ids:
                     columns.pop()
@@ -142,7 +147,7 @@ def token_pieces(
         schema += ", ids binary"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     names, types = arrow.names, arrow.types
-    return materialize(docs.select("doc_id", "text").mapInArrow(cut, schema), "token-pieces")
+    return materialize(docs.select("doc_id", "text", *([by] if by else [])).mapInArrow(cut, schema), "token-pieces")
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -202,28 +207,44 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give every row of ``token_pieces`` its ``sequence_id`` and ``offset``."""
-    counts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
-    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = np.array(sorted(plan_sequences(histogram, capacity)) or np.zeros((0, 5)), np.int64)
-    span = np.int64(1) << 48
+def pack(pieces: DataFrame, capacity: int = CAPACITY, by: str | None = None) -> DataFrame:
+    """Give every row of ``token_pieces`` its ``sequence_id`` and ``offset``.
+
+    With ``by``, the column kept there, no sequence mixes pieces of different
+    values.  It should have few, such as languages (2000 at most).
+    """
+    keys = ["length", *([by] if by else [])]
+    counts = pieces.groupBy("part", *keys).agg(F.count("*").alias("n"))
+    histograms: dict[str | None, dict[int, int]] = defaultdict(dict)
+    for row in counts.groupBy(*keys).agg(F.sum("n").alias("n")).collect():
+        histograms[row[by] if by else None][row.length] = row.n
+    rows, sequences = [], 0
+    for group, histogram in enumerate(histograms.values()):
+        for length, first, per, sequence, offset in plan_sequences(histogram, capacity):
+            rows.append((group * (capacity + 1) + length, first, per, sequences + sequence, offset))
+        sequences += sum(histogram.values())  # more than the group needs
+    plan = np.array(sorted(rows) or np.zeros((0, 5)), np.int64)
+    span = np.int64(1) << 40
 
     @arrow_udf("struct<sequence_id: long, offset: long>")
-    def placed(length: pa.Array, rank: pa.Array) -> pa.Array:
-        length, rank = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
-        row = np.searchsorted(plan[:, 0] * span + plan[:, 1], length * span + rank, side="right") - 1
+    def placed(kind: pa.Array, rank: pa.Array) -> pa.Array:
+        kind, rank = kind.to_numpy(zero_copy_only=False).astype(np.int64), rank.to_numpy(zero_copy_only=False)
+        row = np.searchsorted(plan[:, 0] * span + plan[:, 1], kind * span + rank, side="right") - 1
         _, first, per, sequence, offset = plan[row].T
         return pa.StructArray.from_arrays(
-            [pa.array(sequence + (rank - first) // per), pa.array(offset + (rank - first) % per * length)],
+            [pa.array(sequence + (rank - first) // per), pa.array(offset + (rank - first) % per * (kind % (capacity + 1)))],
             names=["sequence_id", "offset"],
         )
 
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    place = placed("length", F.col("before") + F.col("nth"))
+    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", *keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    kind = F.col("length")
+    if by and histograms:
+        number = F.create_map(*(F.lit(x) for pair in zip(histograms, range(len(histograms)), strict=True) for x in pair))
+        kind = number[F.col(by)].cast("long") * (capacity + 1) + kind
+    place = placed(kind, F.col("before") + F.col("nth"))
     return (
-        pieces.join(starts, ["part", "length"])
+        pieces.join(starts, ["part", *keys])
         .withColumn("place", place)
         .select("*", "place.sequence_id", "place.offset")
         .drop("place", "before", "part", "nth")
