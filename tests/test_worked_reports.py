@@ -118,3 +118,5 @@ def test_normalized_tables_are_written_whole(spark, current, scratch):
     assert _rows(buyers.select("customer_id", "first.line_no", "user_data.name")) == [
         (21, 2, "Ada Ruiz"), (22, 3, "Bo Lind"), (23, 5, "Cy Moss")
     ]
+    same = model.known_buyers(enrich.enrich(feed(spark, lines), profiles), profiles)
+    assert _rows(same) == _rows(buyers)

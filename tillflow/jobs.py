@@ -401,9 +401,9 @@ def normalize_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write customers, products, orders, companies and weather records; return their sizes.
 
     One enrichment of the kept sales (sale plus current user document and
-    weather snapshot) is written once; the five tables are cut from it
-    without another join.  Customers and companies share a table of buyers,
-    so the enriched sales are read four times.
+    weather snapshot) is written once, and the five tables are cut from it.
+    Customers and companies share a table of buyers, so the enriched sales
+    are read four times.
     """
     run = work_area(spark, "normalize_tables")
 
@@ -411,8 +411,9 @@ def normalize_tables(spark: SparkSession, folder: str) -> DataFrame:
         rows.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    enriched = stored("enriched", enrich.enrich(_kept(spark, folder), _profiles(spark, folder)))
-    buyers = stored("buyers", model.known_buyers(enriched))
+    profiles = stored("profiles", _profiles(spark, folder))
+    enriched = stored("enriched", enrich.enrich(_kept(spark, folder), profiles))
+    buyers = stored("buyers", model.known_buyers(enriched, profiles))
     company = F.col("user_data.company")
     employed = buyers.where(company.getField("name").isNotNull()).select(
         "first", company.getField("name").alias("name"), company.getField("catchPhrase").alias("catch_phrase"), company.getField("bs").alias("bs")

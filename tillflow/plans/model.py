@@ -115,11 +115,18 @@ def number_companies(buyers: DataFrame) -> DataFrame:
     return numbered.select("name", "catch_phrase", "bs", "first_seen")
 
 
-def known_buyers(enriched: DataFrame) -> DataFrame:
-    """One row per customer of enriched sales that has a ``user_data`` document, with its ``first`` sale's position."""
+def known_buyers(enriched: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """One row per customer of enriched sales that has a ``user_data`` document, with its ``first`` sale's position.
+
+    With the ``profiles`` that enriched the sales, each document is read there
+    once; without them a copy per sale has to be sorted.
+    """
     known = enriched.where(F.col("user_data").isNotNull()).groupBy("customer_id")
-    # All sales of a customer carry the same document.
-    return known.agg(F.min(F.struct(*FILE_ORDER)).alias("first"), F.any_value("user_data").alias("user_data"))
+    first = F.min(F.struct(*FILE_ORDER)).alias("first")
+    if profiles is None:
+        # All sales of a customer carry the same document.
+        return known.agg(first, F.any_value("user_data").alias("user_data"))
+    return known.agg(first).join(profiles.select("customer_id", "user_data"), "customer_id")
 
 
 def customer_weather(users: DataFrame, snapshot: DataFrame) -> DataFrame:
