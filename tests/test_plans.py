@@ -76,3 +76,16 @@ def test_a_file_delivered_many_times_collapses_to_one_line_per_order(spark):
     copies += [sale(2, 8, 1, 1, "1.00", "2024-01-01", "hot.csv", 3, ts(1))] * 3000
     kept = sales.dedup_orders_first(feed(spark, copies, partitions=12)).collect()
     assert sorted((r.order_id, r.line_no) for r in kept) == [(1, 2), (2, 3)]
+
+
+def test_quality_summary_counts_lines_in_partitions_that_follow_the_feed(spark):
+    from rows import feed, sale, ts
+
+    from tillflow.plans import sales
+
+    lines = [sale(i % 60, 7, 1, None, "1.00", "n/a", "a.csv", i % 60, ts(1)) for i in range(120)]
+    for splits, partitions in ((1, 8), (12, 48)):
+        found = sales.sales_quality_summary(feed(spark, lines, splits))
+        assert re.search(rf"hashpartitioning\(source_file[^)]*, {partitions}\), REPARTITION", _plan(found))
+        counts = dict(tuple(r) for r in found.collect())
+        assert (counts["rows"], counts["distinct_lines"], counts["bad_order_date"]) == (120, 60, 120)

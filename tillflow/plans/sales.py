@@ -146,19 +146,35 @@ def sales_line_validation(feed: DataFrame) -> DataFrame:
     )
 
 
+TASKS_PER_SPLIT = 4
+
+
+def _spread(feed: DataFrame, *keys: str) -> DataFrame:
+    """Deal the lines of a feed by ``keys`` to partitions that stay small however many lines there are.
+
+    There are four per input split, and at least the session's number of shuffle partitions.
+    """
+    partitions = TASKS_PER_SPLIT * feed.rdd.getNumPartitions()
+    if partitions <= int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return feed.repartition(*keys)
+    return feed.repartition(partitions, *keys)
+
+
 def sales_quality_summary(feed: DataFrame) -> DataFrame:
     """Profile of the landing lines as ``(metric, value)`` rows.
 
     Copies of a line are identical, so the feed is first reduced to one
-    row per distinct line with its number of copies and its null flags (a
-    partial aggregate, one scan); all metrics follow from that table.
+    row per distinct line with its number of copies and its null flags; all
+    metrics follow from that table.  Lines are nearly unique, so they are
+    dealt to small partitions before they are counted.
     """
     text = F.col("order_date")
     flags = {
         **{f"null_{c}": F.col(c).isNull() for c in ("customer_id", "product_id", "quantity", "price", "order_date")},
         "bad_order_date": text.isNotNull() & sale_date(text).isNull(),
     }
-    per_line = feed.groupBy("source_file", "line_no", "order_id", *[v.alias(k) for k, v in flags.items()]).agg(
+    lines = _spread(feed, "source_file", "line_no")
+    per_line = lines.groupBy("source_file", "line_no", "order_id", *[v.alias(k) for k, v in flags.items()]).agg(
         F.count("*").alias("copies")
     )
     counts = per_line.agg(
