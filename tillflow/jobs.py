@@ -412,7 +412,8 @@ def normalize_tables(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.parquet(f"{run}/{name}")
 
     profiles = stored("profiles", _profiles(spark, folder))
-    enriched = stored("enriched", enrich.enrich(_kept(spark, folder), profiles))
+    # A merge join leaves the sales of a customer together, so that their equal documents take little space.
+    enriched = stored("enriched", enrich.enrich(_kept(spark, folder), profiles.hint("merge")))
     buyers = stored("buyers", model.known_buyers(enriched, profiles))
     company = F.col("user_data.company")
     employed = buyers.where(company.getField("name").isNotNull()).select(
