@@ -61,6 +61,30 @@ def test_first_lines_are_kept_on_disk_whatever_the_session_uses(spark, scratch):
     assert glob.glob(f"{job.checkpoint}/state/0/0/*.zip")  # as RocksDB stores them
 
 
+def test_state_shares_one_cache_and_looks_each_key_up_once(spark, scratch):
+    names = [f"spark.sql.streaming.stateStore.rocksdb.{name}" for name in ("boundedMemoryUsage", "trackTotalNumberOfRows")]
+    before = {name: spark.conf.get(name, None) for name in names}
+    used = []
+
+    class Watched(SalesStream):
+        def process(self, touched, batch_id):
+            used.append([touched.sparkSession.conf.get(name, None) for name in names])
+            super().process(touched, batch_id)
+
+    _arrive(spark, f"{scratch}/landing", FIRST, 1_000_000_000)
+    for name in names:
+        spark.conf.unset(name)
+    try:
+        Watched(spark, f"{scratch}/job").run(landing_stream(spark, f"{scratch}/landing")).awaitTermination()
+        left = [spark.conf.get(name, None) for name in names]
+    finally:
+        for name, value in before.items():
+            if value is not None:
+                spark.conf.set(name, value)
+    assert used == [["true", "false"]]
+    assert left == [None, None] or left == list(before.values())  # the session's own settings stay
+
+
 def test_a_replayed_batch_changes_nothing(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/job"
     _arrive(spark, landing, FIRST, 1_000_000_000)
