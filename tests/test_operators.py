@@ -19,6 +19,12 @@ def test_dense_ids_follow_the_order_whatever_the_partitioning(spark):
     assert {(r.a, r.b, r.c): r.id for r in numbered} == expected
 
 
+def test_numbered_rows_are_stored_as_a_compressed_table(spark, capsys):
+    dense_ids(spark.range(100).toDF("a"), ["a"], "id").explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
 def test_dense_ids_on_empty_input(spark):
     df = spark.createDataFrame([], "a int")
     assert dense_ids(df, ["a"], "id").count() == 0
