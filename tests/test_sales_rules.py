@@ -30,6 +30,18 @@ def test_first_line_in_file_order_wins_whatever_the_partitioning(spark):
         assert got == {1: (12, "c.csv", 2), 2: (10, "a.csv", 3)}
 
 
+def test_ingest_reads_each_date_once_and_keeps_it_for_both_tables(spark, scratch, monkeypatch):
+    split, seen = sales._split, []
+    monkeypatch.setattr(sales, "_split", lambda kept: seen.append((kept.is_cached, "sale_date" in kept.columns)) or split(kept))
+    lines = [sale(i, 1, 1, 1, "1.00", t, "f.csv", i + 2, ts(1)) for i, t in enumerate(["\t2024-02-29\r\n", "2023-02-29", None])]
+    sales.write_ingest(feed(spark, lines), f"{scratch}/clean", f"{scratch}/quarantine")
+    assert seen == [(True, True)]
+    assert [(r.order_id, r.order_date) for r in spark.read.parquet(f"{scratch}/clean").collect()] == [(0, date(2024, 2, 29))]
+    left = spark.read.parquet(f"{scratch}/quarantine")
+    assert left.columns == sales.QUARANTINE.fieldNames()
+    assert {r.order_id: r.order_date for r in left.collect()} == {1: "2023-02-29", 2: None}
+
+
 def test_dates_are_strict_and_trimmed(spark):
     texts = ["2023-02-28", " 2023-03-01", "2023-02-30", "31/12/2023", "20230105", "n/a", "", None, "2024-11-0"]
     lines = [sale(i, 1, 1, 1, "1.00", t, "f.csv", i + 2, ts(1)) for i, t in enumerate(texts)]

@@ -14,8 +14,7 @@ ColumnOrName = Column | str
 # A decimal number written with a point, optionally signed, e.g. "-14.3990".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# The only accepted date layout of sales lines.
-DATE_FORMAT = "yyyy-MM-dd"
+# The only accepted date layout of sales lines: yyyy-MM-dd.
 DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -27,7 +26,7 @@ def _col(c: ColumnOrName) -> Column:
 
 def strip_space(c: ColumnOrName) -> Column:
     """Text with surrounding white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def sale_date(c: ColumnOrName) -> Column:
@@ -38,7 +37,7 @@ def sale_date(c: ColumnOrName) -> Column:
     of failing the job.
     """
     text = strip_space(c)
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, DATE_FORMAT))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def amount(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:

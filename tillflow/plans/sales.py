@@ -66,12 +66,12 @@ def write_ingest(feed: DataFrame, clean_path: str, quarantine_path: str) -> None
     """Write the clean sales table and the quarantine, computing the kept lines once.
 
     The kept lines are persisted for the two writes (memory, spilling to
-    disk); a lost executor recomputes its part from the landing files,
-    which gives the same rows.
+    disk) with their dates, so that each date is read once; a lost executor
+    recomputes its part from the landing files, which gives the same rows.
     """
-    kept = kept_sales(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = with_sale_date(kept_sales(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean, quarantine = split_by_date(kept)
+        clean, quarantine = _split(kept)
         clean.write.parquet(clean_path)
         quarantine.write.parquet(quarantine_path)
     finally:
@@ -80,7 +80,10 @@ def write_ingest(feed: DataFrame, clean_path: str, quarantine_path: str) -> None
 
 def split_by_date(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split already kept lines into ``(clean, quarantine)`` by whether the date is readable."""
-    kept = with_sale_date(kept)
+    return _split(with_sale_date(kept))
+
+
+def _split(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = kept.where(F.col("sale_date").isNotNull()).select(
         *[F.col("sale_date").alias(c) if c == "order_date" else F.col(c) for c in FEED_COLUMNS]
     )
