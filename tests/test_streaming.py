@@ -165,3 +165,23 @@ def test_former_buyers_need_no_weather_and_compaction_drops_withdrawn_lines(spar
     job.compact()
     assert [job.clean_sales().collect(), job.quarantined().collect()] == before
     assert job.store.table("sales").count() == 0 and job.store.table("withdrawn").count() == 0
+
+
+def test_lines_are_stored_with_their_dates_and_read_without_a_join(spark, scratch):
+    _arrive(spark, f"{scratch}/landing", FIRST + SECOND, 1_000_000_000)
+    job = _run(spark, f"{scratch}/job", f"{scratch}/landing")
+    (path,) = job.store.state()[1]["kept"]
+    dates = {r.order_id: r.sale_date for r in spark.read.parquet(path).collect()}
+    assert dates == {1: date(2024, 1, 5), 2: date(2024, 1, 5), 3: None, 4: date(2024, 3, 20)}
+    assert "Join" not in job.clean_sales()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_batches_with_one_timestamp_keep_the_stored_lines(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    _arrive(spark, landing, FIRST, 1_000_000_000)
+    _run(spark, root, landing)
+    _arrive(spark, landing, SECOND, 1_000_000_100)
+    job = SalesStream(spark, root)
+    job._last_batch_time = datetime(2999, 1, 1)  # as if the batch before had this one's time or a later one
+    job.run(landing_stream(spark, landing)).awaitTermination()
+    assert sorted((r.order_id, r.source_file) for r in job.clean_sales().collect()) == [(1, "a.csv"), (2, "a.csv"), (4, "b.csv")]
