@@ -89,3 +89,28 @@ def test_quality_summary_counts_lines_in_partitions_that_follow_the_feed(spark):
         assert re.search(rf"hashpartitioning\(source_file[^)]*, {partitions}\), REPARTITION", _plan(found))
         counts = dict(tuple(r) for r in found.collect())
         assert (counts["rows"], counts["distinct_lines"], counts["bad_order_date"]) == (120, 60, 120)
+
+
+def test_order_ids_of_a_large_feed_are_sorted_only_after_their_shuffle(spark):
+    from rows import feed, sale, ts
+
+    from tillflow.plans import sales
+
+    lines = [sale(i % 900, 7, 1, 1, "1.00", "2024-01-01", "a.csv", i, ts(1)) for i in range(1800)]
+    kept = sales.kept_sales(feed(spark, lines, partitions=12))
+    assert "Exchange hashpartitioning(order_id#" in _plan(kept) and ", 48), REPARTITION_BY_NUM" in _plan(kept)
+    after_shuffle = _plan(kept).split("REPARTITION_BY_NUM")[1]
+    assert "row_number()" not in after_shuffle and "Sort" not in after_shuffle
+    assert sorted((r.order_id, r.line_no) for r in kept.collect()) == [(i, i) for i in range(900)]
+
+
+def test_an_order_id_on_many_lines_is_reduced_before_its_shuffle(spark):
+    from rows import feed, sale, ts
+
+    from tillflow.plans import sales
+
+    hot = [sale(5000, 7, 1, 1, "1.00", "2024-01-01", "hot.csv", i, ts(1)) for i in range(600)]
+    rest = [sale(i % 900, 7, 1, 1, "1.00", "2024-01-01", "a.csv", i, ts(1)) for i in range(1800)]
+    kept = sales.kept_sales(feed(spark, hot + rest, partitions=12))
+    assert "row_number(), 1, Partial" in _plan(kept)
+    assert sorted((r.order_id, r.line_no) for r in kept.collect()) == [*((i, i) for i in range(900)), (5000, 0)]

@@ -33,12 +33,31 @@ QUARANTINE = StructType(schemas.SALES_FEED.fields + [StructField("reason", Strin
 def kept_sales(feed: DataFrame) -> DataFrame:
     """One landing line per order id: the first in file order.
 
-    One shuffle on ``order_id``.  Each task keeps its own first line per
-    order id before the shuffle, so even an order id repeated on a large
-    share of all lines (a file delivered over and over) sends at most one
-    row per task to its reducer.
+    One shuffle on ``order_id``.  A feed of one split, and in larger feeds the
+    order ids found on a large share of all lines, are reduced to one line per
+    order id in each task before it.  All other order ids are dealt straight to
+    partitions that follow the size of the feed, as sorting them beforehand
+    drops next to nothing and takes memory for a whole input split.
     """
-    return keep_first(feed, "order_id", FILE_ORDER)
+    if feed.rdd.getNumPartitions() == 1:
+        return keep_first(feed, "order_id", FILE_ORDER)
+    frequent = _frequent_orders(feed)
+    if not frequent:
+        return keep_first(_spread(feed, "order_id"), "order_id", FILE_ORDER)
+    often = F.coalesce(F.col("order_id").isin(frequent), F.lit(False))
+    others = keep_first(_spread(feed.where(~often), "order_id"), "order_id", FILE_ORDER)
+    return others.unionByName(keep_first(feed.where(often), "order_id", FILE_ORDER))
+
+
+# An order id on a larger share of the lines is reduced before the shuffle; there are fewer than 1 / share of them.
+FREQUENT_SHARE = 0.005
+
+
+def _frequent_orders(feed: DataFrame) -> list[int]:
+    """Order ids that hold so many of the lines that one task should not get them all."""
+    top = F.expr(f"approx_top_k(order_id, {round(1 / FREQUENT_SHARE)})")
+    found = feed.where("order_id IS NOT NULL").agg(F.count("*").alias("lines"), top.alias("top")).first()
+    return [row["item"] for row in found["top"] or [] if row["count"] > FREQUENT_SHARE * found["lines"]]
 
 
 def with_sale_date(sales: DataFrame, name: str = "sale_date") -> DataFrame:
@@ -160,12 +179,18 @@ def _spread(feed: DataFrame, *keys: str) -> DataFrame:
 
     There are four per input split, and at least the session's number of shuffle partitions.
     """
-    partitions = TASKS_PER_SPLIT * feed.rdd.getNumPartitions()
+    partitions = small_partitions(feed)
     if partitions <= int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return feed.repartition(*keys)
     return feed.repartition(partitions, *keys)
 
 
+def small_partitions(feed: DataFrame) -> int:
+    """How many partitions keep the lines of a feed in small tasks, however many there are."""
+    shuffled = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(TASKS_PER_SPLIT * feed.rdd.getNumPartitions(), shuffled)
+
+
 def sales_quality_summary(feed: DataFrame) -> DataFrame:
     """Profile of the landing lines as ``(metric, value)`` rows.
 
