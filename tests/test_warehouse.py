@@ -169,3 +169,12 @@ def test_a_second_report_export_takes_the_place_of_the_first(spark, data_root, s
         places.append(export.report_files(spark, out).location("top_products"))
         assert counts["top_products"] == 1 == spark.read.option("header", True).csv(places[-1]).count()
     assert places[0] != places[1]
+
+
+def test_new_records_are_numbered_in_file_order_in_as_many_partitions_as_asked(spark):
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.WEATHER_RECORD.fields if f.name != "weather_id"]
+    position = [F.lit("2024-01-01").cast("timestamp").alias("ingested_at"), F.lit("a.csv").alias("source_file")]
+    records = spark.range(50).select(F.col("id").alias("order_id"), (50 - F.col("id")).alias("line_no"), *position, *empty)
+    numbered = warehouse.number_records(records, 10, partitions=5)
+    assert len(numbered.inputFiles()) == 5
+    assert sorted((r.order_id, r.weather_id) for r in numbered.collect()) == [(i, 60 - i) for i in range(50)]
