@@ -178,3 +178,17 @@ def test_new_records_are_numbered_in_file_order_in_as_many_partitions_as_asked(s
     numbered = warehouse.number_records(records, 10, partitions=5)
     assert len(numbered.inputFiles()) == 5
     assert sorted((r.order_id, r.weather_id) for r in numbered.collect()) == [(i, 60 - i) for i in range(50)]
+
+
+def test_a_rerun_compares_no_folder_that_did_not_change(spark, data_root, monkeypatch):
+    frame = type(spark.range(0))
+    compare, compared = frame.exceptAll, []
+
+    def watched(rows, other):
+        compared.append((rows.columns[0], rows.count(), other.count()))
+        return compare(rows, other)
+
+    monkeypatch.setattr(frame, "exceptAll", watched)
+    jobs.warehouse_rerun(spark, str(data_root / "sf0.001"))
+    assert {first: (a, b) for first, a, b in compared if first in ("order_id", "weather_id")} == {"order_id": (0, 0), "weather_id": (0, 0)}
+    assert all(a == b > 0 for _, a, b in compared[-2:])  # tables that are written anew are compared whole
