@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,12 @@ def test_collocations_match_a_plain_count(docs, monkeypatch, least, absorbed, mo
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_phrases_are_handed_on_one_length_at_a_time():
+    """Phrases of all lengths together would take several times the memory."""
+    found = collocations.phrases_in(pa.array(["a b c d"]), pa.array(["en"]), 3, 1)
+    assert [batch["letters"].to_pylist() for batch in found] == [[b""], [b"abcd"], [b"a bb cc d"], [b"a b cb c d"]]
+
+
 def test_collocations_of_nothing(docs):
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert collocations.collocations(docs.where("text IS NULL")).count() == 0

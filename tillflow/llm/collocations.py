@@ -43,28 +43,17 @@ def _numbered(letter: str, n: int) -> list[str]:
     return [f"{letter}{i}" for i in range(1, n + 1)]
 
 
-def phrases_in(texts: pa.Array, langs: pa.Array, longest: int, shards: int) -> pa.RecordBatch:
-    """The distinct phrases of some texts with their counts, as one list per language and shard.
+def phrases_in(texts: pa.Array, langs: pa.Array, longest: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """The distinct phrases of some texts with their counts, as one list per length, language and shard.
 
     The shard follows from the words alone.  The empty phrase stands for
-    every word of the language.
+    every word of the language.  Phrases of one length are handed on before
+    the next are formed, so only theirs are in memory.
     """
     langs = langs.dictionary_encode()
-    joined = b"\n".join([*texts.cast("binary").to_pylist(), b""])
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-    data = np.frombuffer(joined.translate(PLAIN), np.uint8)
-    inside = (data != ord(" ")) & (data != ord("\n"))
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    words = words.dictionary_encode()
-    code, words = words.indices.to_numpy().astype(np.int64), words.dictionary.cast("binary")
-    mixed = np.array([xxh64_intdigest(word) for word in words.to_pylist()], np.uint64)
-    piece = np.cumsum(data == ord("\n"), dtype=np.int32)[starts]
-    lang = langs.indices.to_numpy()[np.searchsorted(ends, starts, "right")]
-    at, phrase = np.arange(len(code)), lang.astype(np.int64)
-    found = []
+    code, words, piece, lang = _coded_words(texts, langs)
+    mixed = np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
+    at, phrase = np.arange(len(code), dtype=np.int32), lang.astype(np.int64)
     for size in range(longest + 1):
         if size:
             # Phrases one word longer: those whose next word is in the same piece.
@@ -78,26 +67,64 @@ def phrases_in(texts: pa.Array, langs: pa.Array, longest: int, shards: int) -> p
         shard = np.zeros(len(first), np.uint64)
         for i in range(size):
             shard = (shard ^ mixed[code[first + i]]) * np.uint64(0x9E3779B97F4A7C15)
-        parts = [words.take(pa.array(code[first + i])) for i in range(size)] or [pa.array([b""] * len(first), "binary")]
-        text = pc.binary_join_element_wise(*parts, b" ")
-        found.append(((shard >> np.uint64(32)) % np.uint64(shards), lang[first], text, count))
-    shard, lang, count = (np.concatenate([x[i] for x in found]).astype(np.int64) for i in (0, 1, 3))
-    list_of = shard * max(1, len(langs.dictionary)) + lang
-    order = np.argsort(list_of, kind="stable")
-    heads = np.flatnonzero(np.diff(list_of[order], prepend=-1))
-    phrases = pa.chunked_array([x[2] for x in found]).combine_chunks().take(pa.array(order)).cast("large_binary")
-    ends = np.frombuffer(phrases.buffers()[1], np.int64)[: len(order) + 1]
-    letters = phrases.buffers()[2] or pa.py_buffer(b"")
-    cuts = [*heads, len(order)]
-    lengths, count = np.diff(ends).astype(np.int32), count[order]
-    spans = list(pairwise(cuts))
-    return pa.RecordBatch.from_pydict({
-        "shard": pa.array(shard[order[heads]].astype(np.int32)),
-        "lang": langs.dictionary.take(pa.array(lang[order[heads]])),
-        "letters": pa.array([letters[ends[i] : ends[j]].to_pybytes() for i, j in spans], "binary"),
-        "lengths": pa.array([lengths[i:j].tobytes() for i, j in spans], "binary"),
-        "counts": pa.array([count[i:j].tobytes() for i, j in spans], "binary"),
-    })
+        shard = ((shard >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+        list_of = shard * max(1, len(langs.dictionary)) + lang[first]
+        order = np.argsort(list_of, kind="stable")
+        first, shard, count = first[order], shard[order], count[order]
+        heads = np.flatnonzero(np.diff(list_of[order], prepend=-1))
+        parts = [words.take(pa.array(code[first + i])) for i in range(size)] or [pa.array([b""] * len(first), "large_binary")]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", "large_binary"))
+        ends = np.frombuffer(phrases.buffers()[1], np.int64)[: len(order) + 1]
+        letters = phrases.buffers()[2] or pa.py_buffer(b"")
+        lengths = np.diff(ends).astype(np.int32)
+        spans = list(pairwise([*heads, len(order)]))
+        yield pa.RecordBatch.from_pydict({
+            "shard": pa.array(shard[heads].astype(np.int32)),
+            "lang": langs.dictionary.take(pa.array(lang[first[heads]])),
+            "size": pa.array(np.full(len(heads), size, np.int32)),
+            "letters": pa.array([letters[ends[i] : ends[j]].to_pybytes() for i, j in spans], "binary"),
+            "lengths": pa.array([lengths[i:j].tobytes() for i, j in spans], "binary"),
+            "counts": pa.array([count[i:j].tobytes() for i, j in spans], "binary"),
+        })
+
+
+def _coded_words(texts: pa.Array, langs: pa.DictionaryArray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Every word of the texts as a number, the words by number, and each one's piece and language."""
+    joined = b"\n".join([*texts.cast("binary").to_pylist(), b""])
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    data = np.frombuffer(joined.translate(PLAIN), np.uint8)
+    inside = (data != ord(" ")) & (data != ord("\n"))
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    words = words.dictionary_encode()
+    piece = np.cumsum(data == ord("\n"), dtype=np.int32)[starts]
+    lang = langs.indices.to_numpy()[np.searchsorted(ends, starts, "right")]
+    return words.indices.to_numpy(), words.dictionary, piece, lang
+
+
+def merged(shard: pa.Table, least: int) -> pa.Table:
+    """Total counts of a shard's frequent phrases, from the lists of all texts.
+
+    Phrases of one language and length are added up at a time, in one thread:
+    each of Arrow's threads would keep a table of all phrases it meets.
+    """
+    counted = pa.schema([("lang", "string"), ("phrase", "string"), ("f", "int64")])
+    totals = [counted.empty_table()]
+    kinds = shard.group_by(["lang", "size"], use_threads=False).aggregate([])
+    for kind in kinds.to_pylist():
+        lists = shard.filter((pc.field("lang") == kind["lang"]) & (pc.field("size") == kind["size"]))
+        letters, lengths, counts = (b"".join(lists[name].to_pylist()) for name in ("letters", "lengths", "counts"))
+        lengths = np.frombuffer(lengths, np.int32)
+        ends = pa.py_buffer(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
+        phrases = pa.LargeStringArray.from_buffers(len(lengths), ends, pa.py_buffer(letters))
+        rows = pa.table({"phrase": phrases, "f": np.frombuffer(counts, np.int64)})
+        total = rows.group_by("phrase", use_threads=False).aggregate([("f", "sum")])
+        total = total.filter((pc.field("f_sum") >= least) | (pc.field("phrase") == ""))
+        lang = pa.array([kind["lang"]] * len(total), "string")
+        totals.append(pa.table([lang, total["phrase"], total["f_sum"]], names=counted.names).cast(counted))
+    return pa.concat_tables(totals)
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -113,23 +140,12 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches, "text", CHUNK_BYTES):
-            yield phrases_in(part["text"], part["lang"], longest, shards)
-
-    counted = pa.schema([("lang", "string"), ("phrase", "string"), ("f", "int64")])
+            yield from phrases_in(part["text"], part["lang"], longest, shards)
 
     def merge(shard: pa.Table) -> pa.Table:
-        joined = {name: b"".join(shard[name].to_pylist()) for name in ("letters", "lengths", "counts")}
-        lengths = np.frombuffer(joined["lengths"], np.int32)
-        ends = pa.py_buffer(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
-        phrases = pa.LargeStringArray.from_buffers(len(lengths), ends, pa.py_buffer(joined["letters"]))
-        own = np.repeat(np.arange(len(shard)), pc.binary_length(shard["lengths"]).to_numpy() // 4)
-        langs = shard["lang"].combine_chunks().dictionary_encode()
-        rows = pa.table({"lang": langs.indices.take(pa.array(own)), "phrase": phrases, "f": np.frombuffer(joined["counts"], np.int64)})
-        total = rows.group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(["lang", "phrase", "f"])
-        total = total.filter((pc.field("f") >= least) | (pc.field("phrase") == ""))
-        return total.set_column(0, "lang", langs.dictionary.take(total["lang"])).cast(counted)
-
-    found = texts.mapInArrow(count, "shard int, lang string, letters binary, lengths binary, counts binary")
+        return merged(shard, least)
+
+    found = texts.mapInArrow(count, "shard int, lang string, size int, letters binary, lengths binary, counts binary")
     return found.groupBy("shard").applyInArrow(merge, "lang string, phrase string, f long")
 
 
