@@ -87,6 +87,24 @@ def test_a_passage_in_many_surroundings_is_never_settled_at_once(spark, monkeypa
     assert got == {i: " ".join(_kept(text.split(), phrase_dedup.WORDS, seen)) for i, text in enumerate(texts)}
 
 
+def test_strings_are_compared_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BATCH_SYMBOLS", 5000)
+    monkeypatch.setattr(passages, "FEW_ROWS", 5, raising=False)
+    shared = [_prose(25) for _ in range(30)]
+    texts = [f"{_prose(9)} {passage} {_prose(9)}" for passage in shared * 4]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+
+    def bounded(pieces, windows, settle=suffix_dedup.equal_windows):
+        assert sum(map(len, pieces)) < 10_000
+        return settle(pieces, windows)
+
+    monkeypatch.setattr(suffix_dedup, "equal_windows", bounded)
+    found = suffix_dedup.repeated_strings(docs)
+    got = {r.doc_id: bytes(r.left) for r in found.select("doc_id", suffix_dedup.remaining(F.col("text"), F.col("repeated_spans")).alias("left")).collect()}
+    seen = set()
+    assert got == {i: bytes(_kept(list(text.encode()), suffix_dedup.LENGTH, seen)) for i, text in enumerate(texts)}
+
+
 def test_repeated_rows_do_not_remove_each_other(spark):
     text = _prose(40)
     rows = [(1, text), (1, text), (None, text), (2, "new " + text)]

@@ -34,6 +34,7 @@ from tillflow.llm.tables import materialize
 CHUNK = 1 << 21
 BATCH_ROWS = 200_000
 BATCH_SYMBOLS = 1 << 18
+FEW_ROWS = 1000
 MANY = 4096
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SPANS = "array<struct<start: long, stop: long>>"
@@ -209,7 +210,9 @@ def repeated_windows(
                 yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "copy", "place", "size", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, BATCH_SYMBOLS, "size"):
+        # One batch of rows has several times the symbols that are best compared at once.
+        few = (batch.slice(at, FEW_ROWS) for batch in batches for at in range(0, batch.num_rows, FEW_ROWS))
+        for table in whole_groups(few, BATCH_SYMBOLS, "size"):
             doc_id, copy, place = (table[name].to_numpy() for name in ("doc_id", "copy", "place"))
             windows = place & 255
             same = settle(table["piece"].to_pylist(), windows)

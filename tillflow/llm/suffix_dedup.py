@@ -30,15 +30,15 @@ GRAM = 32
 _BYTES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(0xA0761D6478BD642F)
 
 
-def _ranks(*columns: np.ndarray) -> np.ndarray:
-    """Dense ranks from 1 of rows of small non-negative integers."""
-    key = columns[0].astype(np.int64)
+def _packed(*columns: np.ndarray) -> np.ndarray:
+    """Rows of small non-negative integers as one integer each, which sort like the rows."""
+    key = columns[0]
     for column in columns[1:]:
         span = int(column.max()) + 1
         if int(key.max()) >= (1 << 62) // span:
             key = np.unique(key, return_inverse=True)[1]
         key = key * span + column
-    return np.unique(key, return_inverse=True)[1] + 1
+    return key
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -47,31 +47,36 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if n < 4:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
     s = np.concatenate([text.astype(np.int64), np.zeros(3, np.int64)])
-    # With n % 3 == 1 an empty suffix closes the first half of the names.
-    ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    cover = np.concatenate([ones, twos])
-    names = _ranks(s[cover], s[cover + 1], s[cover + 2])
-    if names.max() < len(cover):
-        order = suffix_array(names)
-        names = np.empty(len(cover), np.int64)
-        names[order] = np.arange(1, len(cover) + 1)
+    # With n % 3 == 1 an empty suffix closes the first half of the names; it sorts first.
+    empty = int(n % 3 == 1)
+    ones, twos = np.arange(1, n + empty, 3), np.arange(2, n, 3)
+    cover, half = np.concatenate([ones, twos]), len(ones)
+    triples = _packed(s[cover], s[cover + 1], s[cover + 2])
+    order = np.argsort(triples)
+    triples = triples[order]
+    names = np.cumsum(np.r_[True, triples[1:] != triples[:-1]])
+    if names[-1] < len(cover):
+        in_text = np.empty_like(names)
+        in_text[order] = names
+        order = suffix_array(in_text)
+    cover = cover[order]
     rank = np.zeros(n + 3, np.int64)
-    rank[cover] = names
-    thirds = np.arange(0, n, 3)
-    size = len(cover) + 2
+    rank[cover] = np.arange(1, len(cover) + 1)
+    size = len(cover) + 1
+    ones, twos = cover[order < half][empty:], cover[order >= half]
     by_one = lambda at: s[at] * size + rank[at + 1]
-    thirds = thirds[np.argsort(by_one(thirds), kind="stable")]
-    cover = cover[np.argsort(names, kind="stable")]
-    cover = cover[cover < n]
-    ones, twos = cover[cover % 3 == 1], cover[cover % 3 == 2]
-    pair = np.zeros(n + 1, np.int64)
-    pair[:n] = _ranks(s[:n], s[1 : n + 1])
-    by_two = lambda at: pair[at] * size + rank[at + 2]
-    place = np.arange(len(thirds)) + np.searchsorted(by_one(ones), by_one(thirds)) + np.searchsorted(by_two(twos), by_two(thirds))
+    thirds = np.arange(0, n, 3)
+    keys = by_one(thirds)
+    order = np.argsort(keys)
+    thirds, keys = thirds[order], keys[order]
+    both = np.concatenate([twos, thirds])
+    by_two = _packed(s[both], s[both + 1], rank[both + 2])
+    place = np.arange(len(thirds)) + np.searchsorted(by_one(ones), keys)
+    place += np.searchsorted(by_two[: len(twos)], by_two[len(twos) :])
     out = np.empty(n, np.int64)
     rest = np.ones(n, bool)
     rest[place] = False
-    out[place], out[rest] = thirds, cover
+    out[place], out[rest] = thirds, cover[empty:]
     return out
 
 
